@@ -67,7 +67,7 @@ def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str
         {"domain": F.lit(DOMAIN), "sensor_type": F.col("sensor"), **_date_parts("event_time", ["year", "month", "day"])}
     ).drop("sensor")
     (
-        curated.repartitionByRange(*DOCUMENTED_CURATED_PARTITIONS, "timestamp")
+        curated.hint("rebalance", *DOCUMENTED_CURATED_PARTITIONS)
         .write.mode("append")
         .option("compression", "snappy")
         .partitionBy(*DOCUMENTED_CURATED_PARTITIONS)

@@ -1,9 +1,9 @@
 """Writers of the three lake zones, for batch tables and for streams.
 
 Batch writes are append-only, like the streaming ingest. The curated write is
-range-partitioned on its partition columns and timestamp first: every task then
-writes a contiguous slice, so each directory gets few files and a hot
-sensor-day is split over several tasks instead of landing in one.
+rebalanced on its partition columns first: adaptive execution groups each
+directory's rows into few tasks, so each directory gets few files, and splits
+a hot sensor-day over several tasks instead of landing it in one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def write_curated(readings: DataFrame, path: str, balance: bool = True) -> None:
     """Append readings to the curated zone: Snappy Parquet by sensor/event_year/event_month/event_day."""
     rows = curated_rows(readings)
     if balance:
-        rows = rows.repartitionByRange(*CURATED_PARTITIONS, "timestamp")
+        rows = rows.hint("rebalance", *CURATED_PARTITIONS)
     (
         rows.write.mode("append")
         .option("compression", "snappy")

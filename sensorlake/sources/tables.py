@@ -7,14 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.session import table_path
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+
+    Decoding JSON payloads is the CPU-heavy step of every job. A table stored as
+    a few large row groups scans as a few splits; a round-robin shuffle of the
+    raw bytes then lets every core decode. A large table already scans as many
+    splits and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records of the topic: ``sensor_messages``."""
-    return spark.read.parquet(table_path(tables_dir, "sensor_messages"))
+    return spread_input(spark.read.parquet(table_path(tables_dir, "sensor_messages")))
 
 
 def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies posted to the readings endpoint: ``reading_submissions``."""
-    return spark.read.parquet(table_path(tables_dir, "reading_submissions"))
+    return spread_input(spark.read.parquet(table_path(tables_dir, "reading_submissions")))
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
