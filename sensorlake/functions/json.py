@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.schemas import READING_COLUMNS
 
@@ -46,3 +47,24 @@ def to_json_records(df: DataFrame) -> DataFrame:
     flat = flatten_structs(df)
     options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
     return flat.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in flat.columns]), options).alias("json"))
+
+
+# Parsing against this schema fills the corrupt-record field exactly when the
+# text is not one JSON object (broken, an array or a scalar); empty text gives null.
+OBJECT_PROBE_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+
+
+def with_json_struct(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add ``name``: the JSON text in column ``text`` parsed with ``schema``, decoded once per row.
+
+    The parse sits in a generator (``inline`` of a one-element array). The
+    optimizer neither splits a generator into one parse per used field nor moves
+    filters on its output below it, so every payload is decoded exactly once.
+    """
+    parsed = F.from_json(F.col(text), schema)
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
+def json_object_flag(probe: Column) -> Column:
+    """True when a parse against :data:`OBJECT_PROBE_SCHEMA` saw one JSON object."""
+    return probe.isNotNull() & probe.getField("_corrupt_record").isNull()

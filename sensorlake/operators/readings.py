@@ -19,6 +19,7 @@ from sensorlake.config import (
     PLAUSIBLE_MIN,
     SensorRule,
 )
+from sensorlake.functions.json import OBJECT_PROBE_SCHEMA, json_object_flag, with_json_struct
 from sensorlake.functions.time import (
     event_time_from_millis,
     utc_date,
@@ -35,28 +36,26 @@ def payload_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (not null, empty, an array, a scalar or broken).
-
-    Parsed with the same reader options as the payload, so objects holding a bare
-    ``NaN`` or ``Infinity`` still count as objects.
-    """
-    return F.from_json(text, "map<string,string>").isNotNull()
-
-
-def parse_readings(messages: DataFrame, payload: str = "value", carry: Sequence[str] = MESSAGE_CARRY) -> DataFrame:
+def parse_readings(
+    messages: DataFrame,
+    payload: str = "value",
+    carry: Sequence[str] = MESSAGE_CARRY,
+    keep_text: bool = False,
+) -> DataFrame:
     """Decode each payload into the six reading fields with the fixed schema.
 
     Field names match exactly; extra fields are ignored. A missing field, JSON null
     or a value of another JSON type gives null for that field only. A payload that
     is not one JSON object gives nulls in all six fields. Columns named in ``carry``
-    are copied from the message.
+    are copied from the message; ``keep_text`` also keeps the payload text as
+    ``_payload``. Each payload is decoded once, however many fields are used.
     """
-    text = payload_text(payload)
-    parsed = F.from_json(text, READING_SCHEMA)
-    fields = [parsed.getField(c).alias(c) for c in READING_COLUMNS]
-    fields[1] = strict_number(parsed.getField("value"), text).alias("value")
-    return messages.select(*[F.col(f"`{c}`") for c in carry], *fields)
+    kept = [F.col(f"`{c}`") for c in carry]
+    texts = messages.select(*kept, payload_text(payload).alias("_payload"))
+    decoded = with_json_struct(texts, "_payload", READING_SCHEMA, "_reading")
+    fields = [F.col(f"_reading.{c}").alias(c) for c in READING_COLUMNS]
+    fields[READING_COLUMNS.index("value")] = strict_number(F.col("_reading.value"), F.col("_payload")).alias("value")
+    return decoded.select(*kept, *fields, *([F.col("_payload")] if keep_text else []))
 
 
 # A quoted "NaN" or "Infinity" is text, not a number, even though Spark's JSON reader accepts it.
@@ -184,7 +183,7 @@ def apply_catalog_rules(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def drop_reason(text: Column, value: Column) -> Column:
+def drop_reason(is_object: Column, value: Column) -> Column:
     """Why the ingest drops a message, or null when it keeps it.
 
     ``not_object`` for a payload that is null, empty or not one JSON object;
@@ -192,7 +191,7 @@ def drop_reason(text: Column, value: Column) -> Column:
     ``out_of_range`` for NaN or a value at or beyond the plausible bounds.
     """
     return (
-        F.when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_object"))
+        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
         .when(value.isNull(), F.lit("value_missing"))
         .when(~plausible(value, PLAUSIBLE_MIN, PLAUSIBLE_MAX), F.lit("out_of_range"))
     )
@@ -200,12 +199,10 @@ def drop_reason(text: Column, value: Column) -> Column:
 
 def dropped_messages(messages: DataFrame) -> DataFrame:
     """Count the messages the ingest drops, by reason: ``[reason, n]``."""
-    text = payload_text("value")
-    parsed = messages.select(text.alias("_text")).select(
-        "_text", F.from_json("_text", READING_SCHEMA).getField("value").alias("_value")
-    )
+    parsed = parse_readings(messages, carry=(), keep_text=True).select("value", "_payload")
+    probed = with_json_struct(parsed, "_payload", OBJECT_PROBE_SCHEMA, "_probe")
     return (
-        parsed.select(drop_reason(F.col("_text"), F.col("_value")).alias("reason"))
+        probed.select(drop_reason(json_object_flag(F.col("_probe")), F.col("value")).alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.session import table_path
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, seed: int = 17) -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than the cluster has cores.
 
     Decoding JSON payloads is the CPU-heavy step of every job. A table stored as
-    a few large row groups scans as a few splits; a round-robin shuffle of the
-    raw bytes then lets every core decode. A large table already scans as many
-    splits and is left as it is, so no shuffle is added at scale.
+    a few large row groups scans as a few splits; shuffling the raw bytes first
+    lets every core decode. The shuffle key is a seeded random number: the
+    optimizer does not move filters across a shuffle on a nondeterministic key,
+    so the decode stays after it, and the seed makes a recomputed split land
+    where it did before. A large table already scans as many splits and is left
+    as it is, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.rand(seed))
     return df
 
 
