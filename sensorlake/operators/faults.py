@@ -20,6 +20,7 @@ from sensorlake.functions.time import event_time_from_millis
 from sensorlake.operators.joins import join_small
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.schemas import CURATED_COLUMNS
+from sensorlake.session import work_root
 
 SERIES = ["sensor", "source"]
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -225,6 +226,10 @@ def tag_quality_episodes(
             )
         ).alias("_e_bucket"),
     )
+    # The spans derive from all readings; checkpointing them once lets the size
+    # check and the join read the stored spans instead of recomputing them.
+    work_root(readings.sparkSession)
+    spans = spans.checkpoint(eager=True)
     keyed = readings.withColumn("_bucket", _floor_seconds(F.col("event_time"), b))
     cond = (
         keyed["sensor"].eqNullSafe(spans["_e_sensor"])

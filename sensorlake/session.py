@@ -2,8 +2,8 @@
 
 Jobs that write lake zones put them under the folder the cluster names in
 ``spark.checkpoint.dir``, which on a cluster must be shared storage that every
-executor can reach (HDFS, S3, ABFS, ...). Only when the session has no such
-setting, as in a local test, does :func:`work_root` create a local one.
+executor can reach (HDFS, S3, ABFS, ...). Only a local session without that
+setting, as in a test, gets a local folder from :func:`work_root`.
 """
 
 from __future__ import annotations
@@ -25,10 +25,17 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local folder only if unset."""
+    """The session's shared checkpoint folder.
+
+    When ``spark.checkpoint.dir`` is unset, a local session gets a new local
+    folder; any other session raises, because a folder on one machine is not
+    visible to the executors of a cluster.
+    """
     root = _checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     root = tempfile.mkdtemp(prefix="sensorlake-")
     spark.sparkContext.setCheckpointDir(root)
     return root
