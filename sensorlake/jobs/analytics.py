@@ -140,3 +140,15 @@ def late_readings_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_messages(spark, tables_dir).withColumnRenamed("timestamp", "broker_time")
     readings = enrich_readings(messages, carry=("broker_time", "partition", "offset"))
     return arrival.late_readings_audit(readings, "2 minutes")
+
+
+def late_readings_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and site, readings arriving behind a two-minute watermark, by arrival order."""
+    messages = read_messages(spark, tables_dir).withColumnRenamed("timestamp", "broker_time")
+    readings = enrich_readings(messages, carry=("broker_time", "partition", "offset"))
+    return arrival.late_readings_audit(readings, "2 minutes", by=("sensor", "source"))
+
+
+def fault_summary_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and site: fault episodes (15-minute gap, 2-hour minimum), their total and longest duration."""
+    return faults.fault_summary(faults.fault_episodes(_curated(spark, tables_dir), "15 minutes", "2 hours"))

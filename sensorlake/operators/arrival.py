@@ -31,18 +31,15 @@ from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.session import work_root
 
 _POSITION = ["_at", "partition", "offset"]
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("sensor", T.StringType()),
-        T.StructField("readings", T.LongType()),
-        T.StructField("behind", T.LongType()),
-        T.StructField("max_lag_seconds", T.LongType()),
-    ]
-)
+_PARTIAL_FIELDS = [
+    T.StructField("readings", T.LongType()),
+    T.StructField("behind", T.LongType()),
+    T.StructField("max_lag_seconds", T.LongType()),
+]
 _NONE = np.iinfo(np.int64).min
 
 
-def _slice_scanner(prior: dict[int, int], delay_us: int):
+def _slice_scanner(prior: dict[int, int], delay_us: int, by: list[str]):
     def scan(batches):
         from pyspark import TaskContext
 
@@ -61,32 +58,24 @@ def _slice_scanner(prior: dict[int, int], delay_us: int):
             horizon = np.where(has_horizon, before - delay_us, 0)
             behind = has_horizon & (et < horizon)
             weight = pdf["_w"].to_numpy(dtype=np.int64)
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "sensor": pdf["sensor"],
-                        "readings": weight,
-                        "behind": np.where(behind, weight, 0),
-                        "lag": np.where(behind, (horizon - et) // 1_000_000, -1),
-                    }
-                )
-            )
+            frame = pdf[by].copy()
+            frame["readings"] = weight
+            frame["behind"] = np.where(behind, weight, 0)
+            frame["lag"] = np.where(behind, (horizon - et) // 1_000_000, -1)
+            parts.append(frame)
             best = max(best, int(running[-1]))
         if not parts:
             return
-        frame = pd.concat(parts, ignore_index=True)
-        grouped = frame.groupby("sensor", dropna=False, sort=False).agg(
-            readings=("readings", "sum"), behind=("behind", "sum"), lag=("lag", "max")
-        )
-        grouped = grouped.reset_index()
-        out = pd.DataFrame(
-            {
-                "sensor": grouped["sensor"].astype(object).where(grouped["sensor"].notna(), None),
-                "readings": grouped["readings"].astype("int64"),
-                "behind": grouped["behind"].astype("int64"),
-                "max_lag_seconds": grouped["lag"].where(grouped["lag"] >= 0).astype("Int64"),
-            }
+        grouped = (
+            pd.concat(parts, ignore_index=True)
+            .groupby(by, dropna=False, sort=False)
+            .agg(readings=("readings", "sum"), behind=("behind", "sum"), lag=("lag", "max"))
+            .reset_index()
         )
+        out = grouped[by].astype(object).where(grouped[by].notna(), None)
+        out["readings"] = grouped["readings"].astype("int64")
+        out["behind"] = grouped["behind"].astype("int64")
+        out["max_lag_seconds"] = grouped["lag"].where(grouped["lag"] >= 0).astype("Int64")
         yield out
 
     return scan
@@ -96,16 +85,18 @@ def late_readings_audit(
     readings: DataFrame,
     delay: str | int = WATERMARK_DELAY,
     slices: int | None = None,
+    by: tuple[str, ...] = ("sensor",),
 ) -> DataFrame:
-    """Per sensor: readings with an event time, how many arrive behind the watermark, and the worst lag.
+    """Per sensor (or ``by`` group): readings with an event time, how many arrive behind the watermark, the worst lag.
 
     ``readings`` are curated readings carrying their message's ``broker_time``,
     ``partition`` and ``offset``. A reading is behind when its event time is
-    earlier than (largest earlier event time - ``delay``). Returns ``[sensor,
+    earlier than (largest earlier event time - ``delay``). Returns ``[<by>...,
     readings, behind, max_lag_seconds]``.
     """
     spark = readings.sparkSession
     work_root(spark)
+    keys = list(by)
     delay_us = interval_seconds(delay) * 1_000_000
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     positioned = (
@@ -114,10 +105,10 @@ def late_readings_audit(
             F.unix_micros("broker_time").alias("_at"),
             "partition",
             "offset",
-            "sensor",
+            *keys,
             F.unix_micros("event_time").alias("_et"),
         )
-        .groupBy(*_POSITION, "sensor", "_et")
+        .groupBy(*_POSITION, *keys, "_et")
         .agg(F.count(F.lit(1)).alias("_w"))
     )
     ordered = positioned.repartitionByRange(n, *_POSITION).sortWithinPartitions(*_POSITION).checkpoint(eager=True)
@@ -127,8 +118,9 @@ def late_readings_audit(
     for row in sorted(slice_max, key=lambda r: r["_slice"]):
         prior[row["_slice"]] = running
         running = max(running, row["_max"])
-    partial = ordered.mapInPandas(_slice_scanner(prior, delay_us), _PARTIAL_SCHEMA)
-    return partial.groupBy("sensor").agg(
+    schema = T.StructType([ordered.schema[k] for k in keys] + _PARTIAL_FIELDS)
+    partial = ordered.mapInPandas(_slice_scanner(prior, delay_us, keys), schema)
+    return partial.groupBy(*keys).agg(
         F.sum("readings").alias("readings"),
         F.sum("behind").alias("behind"),
         F.max("max_lag_seconds").alias("max_lag_seconds"),
@@ -148,3 +140,7 @@ SELECT sensor, count(*) AS readings,
        max(epoch(horizon)::BIGINT - epoch(event_time)::BIGINT) FILTER (WHERE event_time < horizon) AS max_lag_seconds
 FROM h GROUP BY sensor
 """
+
+LATE_READINGS_BY_SITE_SQL = LATE_READINGS_AUDIT_SQL.replace(
+    "SELECT sensor, event_time,", "SELECT sensor, source, event_time,"
+).replace("SELECT sensor, count(*)", "SELECT sensor, source, count(*)").replace("GROUP BY sensor", "GROUP BY sensor, source")

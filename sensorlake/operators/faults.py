@@ -247,6 +247,17 @@ def tag_quality_episodes(
     )
 
 
+def fault_summary(episodes: DataFrame) -> DataFrame:
+    """Per sensor and site: number of fault episodes, total and longest duration, readings inside them."""
+    seconds = F.unix_seconds("end") - F.unix_seconds("start")
+    return episodes.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum(seconds).alias("fault_seconds"),
+        F.max(seconds).alias("longest_fault_seconds"),
+        F.sum("n").alias("readings"),
+    )
+
+
 def _floor_seconds(ts: Column, width: int) -> Column:
     secs = F.unix_seconds(ts)
     return ((secs - F.pmod(secs, F.lit(width))) / width).cast("long")
@@ -297,3 +308,11 @@ FROM curated c LEFT JOIN episodes e
   ON c.sensor IS NOT DISTINCT FROM e.sensor AND c.source IS NOT DISTINCT FROM e.source
  AND c.event_time BETWEEN e.start AND e."end"
 """
+
+FAULT_SUMMARY_BY_SITE_SQL = f"""WITH e AS ({FAULT_EPISODES_SQL})
+SELECT sensor, source, count(*) AS episodes,
+       sum(epoch("end")::BIGINT - epoch(start)::BIGINT) AS fault_seconds,
+       max(epoch("end")::BIGINT - epoch(start)::BIGINT) AS longest_fault_seconds,
+       sum(n) AS readings
+FROM e GROUP BY sensor, source
+"""

@@ -96,3 +96,11 @@ def test_late_readings_counts_copies(spark):
     )
     got = arrival.late_readings_audit(df, "2 minutes", 2).collect()
     assert [(r["readings"], r["behind"], r["max_lag_seconds"]) for r in got] == [(4, 2, 600)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_site_level_audits(spark, data_dir, dataset):
+    tables = f"{data_dir}/{dataset}"
+    con = duck(tables)
+    assert_same(jobs.late_readings_by_site(spark, tables), con, arrival.LATE_READINGS_BY_SITE_SQL)
+    assert_same(jobs.fault_summary_by_site(spark, tables), con, faults.FAULT_SUMMARY_BY_SITE_SQL)
