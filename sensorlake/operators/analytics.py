@@ -14,7 +14,6 @@ from sensorlake.config import CORE_SENSORS, check_core_sensor
 from sensorlake.functions.time import utc_date, utc_hour
 from sensorlake.operators.joins import join_small
 from sensorlake.operators.readings import CURATED_READINGS_SQL
-from sensorlake.schemas import CURATED_COLUMNS
 
 
 def _rate_pct(numerator: Column, denominator: Column) -> Column:
@@ -136,10 +135,6 @@ def unit_mismatches(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def curated_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CURATED_COLUMNS)
-
-
 # DuckDB oracles over the table sensor_messages, written independently of the Spark code.
 _CURATED = f"WITH curated AS ({CURATED_READINGS_SQL})"
 

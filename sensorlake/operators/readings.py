@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.config import (
     DEFAULT_RULES,
-    MAX_EVENT_MILLIS,
-    MIN_EVENT_MILLIS,
     PLAUSIBLE_MAX,
     PLAUSIBLE_MIN,
     SensorRule,
@@ -209,10 +207,6 @@ def dropped_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def event_time_in_range(millis: Column) -> Column:
-    return millis.between(F.lit(MIN_EVENT_MILLIS), F.lit(MAX_EVENT_MILLIS))
-
-
 # DuckDB SQL computing the curated readings from the table sensor_messages: the same
 # decode, plausibility filter, event time and threshold flag written independently
 # of Spark. Other oracle queries build on it.

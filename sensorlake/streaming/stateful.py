@@ -19,11 +19,9 @@ def stream_dedupe_readings(readings: DataFrame, delay: str = WATERMARK_DELAY) ->
     and pass through unchanged.
     """
     timed = readings.where(F.col("event_time").isNotNull())
-    return (
-        timed.withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(REPLAY_KEY)
-        .select(*CURATED_COLUMNS)
-    )
+    untimed = readings.where(F.col("event_time").isNull()).select(*CURATED_COLUMNS)
+    deduped = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(REPLAY_KEY)
+    return deduped.select(*CURATED_COLUMNS).unionByName(untimed)
 
 
 def stream_fault_alerts(
