@@ -22,6 +22,8 @@ from sensorlake.functions.time import utc_date, utc_hour
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.windows import window_stats_nested
 from sensorlake.schemas import CURATED_COLUMNS, CURATED_ZONE_SCHEMA
+from sensorlake.session import session_conf
+from sensorlake.sinks.zones import PARQUET_WRITE_CONF
 
 DOMAIN = "iot"
 USE_CASE = "sensor_averages"
@@ -66,13 +68,15 @@ def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str
     curated = readings.select(*CURATED_COLUMNS).withColumns(
         {"domain": F.lit(DOMAIN), "sensor_type": F.col("sensor"), **_date_parts("event_time", ["year", "month", "day"])}
     ).drop("sensor")
-    (
-        curated.hint("rebalance", *DOCUMENTED_CURATED_PARTITIONS)
-        .write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy(*DOCUMENTED_CURATED_PARTITIONS)
-        .parquet(lake.curated)
-    )
+    with session_conf(readings.sparkSession, PARQUET_WRITE_CONF):
+        (
+            curated.hint("rebalance", *DOCUMENTED_CURATED_PARTITIONS)
+            .sortWithinPartitions(*DOCUMENTED_CURATED_PARTITIONS, "event_time")
+            .write.mode("append")
+            .option("compression", "snappy")
+            .partitionBy(*DOCUMENTED_CURATED_PARTITIONS)
+            .parquet(lake.curated)
+        )
     raw = readings.select(*CURATED_COLUMNS).withColumn("ingest_time", F.current_timestamp())
     raw = raw.withColumns(_date_parts("ingest_time", ["year", "month", "day", "hour"]))
     raw.write.mode("append").partitionBy("year", "month", "day", "hour").json(lake.raw)
@@ -84,7 +88,8 @@ def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str
             "month": F.month(utc_date("window.start")),
         }
     ).drop("sensor")
-    stats.write.mode("append").partitionBy("use_case", "sensor_type", "year", "month").parquet(lake.consumption)
+    with session_conf(readings.sparkSession, PARQUET_WRITE_CONF):
+        stats.write.mode("append").partitionBy("use_case", "sensor_type", "year", "month").parquet(lake.consumption)
 
 
 def read_documented_curated(spark: SparkSession, lake: DocumentedLake) -> DataFrame:

@@ -9,7 +9,8 @@ from sensorlake.functions.time import utc_date
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.joins import join_small
 from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS
-from sensorlake.sinks.zones import write_curated
+from sensorlake.session import session_conf
+from sensorlake.sinks.zones import PARQUET_WRITE_CONF, write_curated
 from sensorlake.sources.lake import read_curated, read_raw
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
@@ -45,15 +46,18 @@ def compact_curated(
     slotted = join_small(zone, layout, on=cond, how="inner").withColumn(
         "_slot", F.pmod(F.xxhash64(*CURATED_COLUMNS), F.col("_k"))
     )
-    rows = slotted.repartition(*[F.col(c) for c in CURATED_PARTITIONS], F.col("_slot")).select(
-        *CURATED_COLUMNS, *CURATED_PARTITIONS[1:]
-    )
-    (
-        rows.write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy(*CURATED_PARTITIONS)
-        .parquet(target_path)
+    rows = (
+        slotted.repartition(*[F.col(c) for c in CURATED_PARTITIONS], F.col("_slot"))
+        .select(*CURATED_COLUMNS, *CURATED_PARTITIONS[1:])
+        .sortWithinPartitions(*CURATED_PARTITIONS, "event_time")
     )
+    with session_conf(spark, PARQUET_WRITE_CONF):
+        (
+            rows.write.mode("append")
+            .option("compression", "snappy")
+            .partitionBy(*CURATED_PARTITIONS)
+            .parquet(target_path)
+        )
 
 
 def files_per_partition(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,10 @@
 Batch writes are append-only, like the streaming ingest. The curated write is
 rebalanced on its partition columns first: adaptive execution groups each
 directory's rows into few tasks, so each directory gets few files, and splits
-a hot sensor-day over several tasks instead of landing it in one.
+a hot sensor-day over several tasks instead of landing it in one. Rows are
+sorted by event time inside each directory and timestamps are stored as
+``TIMESTAMP_MICROS``, whose row-group statistics let time-range filters skip
+row groups (the INT96 default has none).
 """
 
 from __future__ import annotations
@@ -14,8 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.operators.readings import with_event_partitions, with_ingest_partitions
 from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS, INGEST_PARTITIONS
+from sensorlake.session import session_conf
 
 CURATED_FILE_COLUMNS = CURATED_COLUMNS + ["event_year", "event_month", "event_day"]
+
+# Parquet settings of every zone write.
+PARQUET_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 RAW_FILE_COLUMNS = CURATED_COLUMNS + ["ingest_time"] + INGEST_PARTITIONS
 
 
@@ -34,12 +41,14 @@ def write_curated(readings: DataFrame, path: str, balance: bool = True) -> None:
     rows = curated_rows(readings)
     if balance:
         rows = rows.hint("rebalance", *CURATED_PARTITIONS)
-    (
-        rows.write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy(*CURATED_PARTITIONS)
-        .parquet(path)
-    )
+    rows = rows.sortWithinPartitions(*CURATED_PARTITIONS, "event_time")
+    with session_conf(readings.sparkSession, PARQUET_WRITE_CONF):
+        (
+            rows.write.mode("append")
+            .option("compression", "snappy")
+            .partitionBy(*CURATED_PARTITIONS)
+            .parquet(path)
+        )
 
 
 def write_raw(readings: DataFrame, path: str, now=None) -> None:
@@ -49,7 +58,8 @@ def write_raw(readings: DataFrame, path: str, now=None) -> None:
 
 def write_consumption(stats_nested: DataFrame, path: str) -> None:
     """Append window statistics (``window`` struct) to the consumption zone, by sensor."""
-    stats_nested.write.mode("append").partitionBy("sensor").parquet(path)
+    with session_conf(stats_nested.sparkSession, PARQUET_WRITE_CONF):
+        stats_nested.write.mode("append").partitionBy("sensor").parquet(path)
 
 
 def archive_rows(messages: DataFrame, now=None) -> DataFrame:

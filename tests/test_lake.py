@@ -184,3 +184,15 @@ def test_raw_write_keeps_readings(spark, odd):
     readings = curated_readings(read_messages(spark, odd))
     write_raw(readings, target)
     assert zones.read_raw(spark, target).count() == readings.count()
+
+
+def test_curated_files_store_micros_timestamps(spark, lake):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    files = glob.glob(f"{lake.curated}/**/*.parquet", recursive=True)
+    assert files
+    field = pq.ParquetFile(files[0]).schema_arrow.field("event_time")
+    assert str(field.type).startswith("timestamp[us")
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlake.jobs import readings as jobs
 from sensorlake.operators import readings as ops
 from sensorlake.schemas import CATALOG_SCHEMA, MESSAGE_SCHEMA
+from sensorlake.sources.tables import read_messages
 from tests.oracle import assert_same, assert_same_frames, duck
 
 UTC = dt.timezone.utc
@@ -173,3 +174,17 @@ def test_co2_from_catalog(spark):
     parsed = ops.parse_readings(messages(spark, [reading("co2", 1200.0), reading("co2", -5.0), reading("co2", 900.0)]))
     rows = sorted(ops.apply_catalog_rules(parsed, catalog).collect(), key=lambda r: r["value"])
     assert [(r["value"], r["is_anomaly"]) for r in rows] == [(900.0, False), (1200.0, True)]
+
+
+def test_encode_decode_round_trip(spark, odd):
+    from sensorlake.sinks.topic import encode_messages
+
+    kept = ops.keep_plausible(ops.parse_readings(read_messages(spark, odd), carry=()))
+    encoded = encode_messages(kept)
+    decoded = ops.parse_readings(encoded, carry=())
+    assert_same_frames(decoded, kept)
+    keys = encoded.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v"))
+    for row in keys.limit(200).collect():
+        body = json.loads(row["v"])
+        assert set(body) <= {"sensor", "value", "unit", "timestamp", "source", "anomaly"}
+        assert body.get("sensor") == row["k"]
