@@ -78,12 +78,28 @@ def write_raw_archive(messages: DataFrame, path: str, now=None) -> None:
     archive_rows(messages, now).write.mode("append").partitionBy(*INGEST_PARTITIONS).json(path)
 
 
-# Streaming writers: one query per zone, each with its own checkpoint.
+# Streaming writers: one query per zone, each with its own checkpoint. Each
+# micro-batch is grouped by output folder before writing, so the number of files
+# stays bounded by folders, not by the tasks that decoded the batch.
 
 
-def curated_stream_writer(readings: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def _salted(rows: DataFrame, folders: list[str], files_per_folder: int) -> DataFrame:
+    """Group each micro-batch by output folder plus a content-hash salt.
+
+    Every folder then gets at most ``files_per_folder`` files per micro-batch,
+    however many tasks decoded the batch, and a hot folder is still written by
+    that many tasks. The salt is a hash of the row, so a retried batch writes
+    the same files.
+    """
+    salt = F.pmod(F.xxhash64("source", "timestamp", "value"), F.lit(files_per_folder))
+    return rows.repartition(*[F.col(c) for c in folders], salt)
+
+
+def curated_stream_writer(
+    readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
+) -> DataStreamWriter:
     return (
-        curated_rows(readings)
+        _salted(curated_rows(readings), CURATED_PARTITIONS, files_per_folder)
         .writeStream.format("parquet")
         .option("compression", "snappy")
         .option("path", path)
@@ -93,9 +109,11 @@ def curated_stream_writer(readings: DataFrame, path: str, checkpoint: str) -> Da
     )
 
 
-def raw_stream_writer(readings: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def raw_stream_writer(
+    readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
+) -> DataStreamWriter:
     return (
-        raw_rows(readings)
+        _salted(raw_rows(readings), INGEST_PARTITIONS, files_per_folder)
         .writeStream.format("json")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
