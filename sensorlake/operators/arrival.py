@@ -39,12 +39,23 @@ _PARTIAL_FIELDS = [
 _NONE = np.iinfo(np.int64).min
 
 
+def _merge_partials(frames: list[pd.DataFrame], by: list[str]) -> pd.DataFrame:
+    return (
+        pd.concat(frames, ignore_index=True)
+        .groupby(by, dropna=False, sort=False)
+        .agg(readings=("readings", "sum"), behind=("behind", "sum"), lag=("lag", "max"))
+        .reset_index()
+    )
+
+
 def _slice_scanner(prior: dict[int, int], delay_us: int, by: list[str]):
+    """Scan one slice in arrival order; memory is bounded by the number of groups, not rows."""
+
     def scan(batches):
         from pyspark import TaskContext
 
         best = prior.get(TaskContext.get().partitionId(), _NONE)
-        parts = []
+        totals = None
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -62,20 +73,15 @@ def _slice_scanner(prior: dict[int, int], delay_us: int, by: list[str]):
             frame["readings"] = weight
             frame["behind"] = np.where(behind, weight, 0)
             frame["lag"] = np.where(behind, (horizon - et) // 1_000_000, -1)
-            parts.append(frame)
+            batch = _merge_partials([frame], by)
+            totals = batch if totals is None else _merge_partials([totals, batch], by)
             best = max(best, int(running[-1]))
-        if not parts:
+        if totals is None:
             return
-        grouped = (
-            pd.concat(parts, ignore_index=True)
-            .groupby(by, dropna=False, sort=False)
-            .agg(readings=("readings", "sum"), behind=("behind", "sum"), lag=("lag", "max"))
-            .reset_index()
-        )
-        out = grouped[by].astype(object).where(grouped[by].notna(), None)
-        out["readings"] = grouped["readings"].astype("int64")
-        out["behind"] = grouped["behind"].astype("int64")
-        out["max_lag_seconds"] = grouped["lag"].where(grouped["lag"] >= 0).astype("Int64")
+        out = totals[by].astype(object).where(totals[by].notna(), None)
+        out["readings"] = totals["readings"].astype("int64")
+        out["behind"] = totals["behind"].astype("int64")
+        out["max_lag_seconds"] = totals["lag"].where(totals["lag"] >= 0).astype("Int64")
         yield out
 
     return scan
@@ -92,7 +98,8 @@ def late_readings_audit(
     ``readings`` are curated readings carrying their message's ``broker_time``,
     ``partition`` and ``offset``. A reading is behind when its event time is
     earlier than (largest earlier event time - ``delay``). Returns ``[<by>...,
-    readings, behind, max_lag_seconds]``.
+    readings, behind, max_lag_seconds]``. ``slices`` (default: the shuffle
+    partition count) sets how many ordered slices the topic is cut into.
     """
     spark = readings.sparkSession
     work_root(spark)
