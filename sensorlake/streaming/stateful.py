@@ -32,16 +32,22 @@ def stream_fault_alerts(
 ) -> DataFrame:
     """Sustained-fault alerts, emitted once the episode's session window closes.
 
-    Anomalies of one sensor and site at most ``gap`` apart form a session; a
-    session is emitted (append mode) when the watermark passes its end, and kept
-    as an alert when its first and last event times are at least
-    ``min_duration`` apart. Output: ``[sensor, source, start, end, n]``.
+    Anomalies of one sensor and site at most ``gap`` apart form a session (a
+    reading exactly one gap after the last joins it). A session is emitted
+    (append mode) when the watermark passes its end, and kept as an alert when
+    its first and last event times are at least ``min_duration`` apart.
+    Output: ``[sensor, source, start, end, n]``.
     """
     min_s = interval_seconds(min_duration)
-    anomalies = readings.where(F.col("is_anomaly") & F.col("event_time").isNotNull())
+    # The watermark must follow every timed reading, normal ones included, so
+    # event time advances and closes episodes even while no anomaly arrives. The
+    # optimizer moves filters that do not mention the event time below the
+    # watermark, so the anomaly filter is stated as one condition on event_time.
+    timed = readings.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    anomalous = F.when(F.col("event_time").isNotNull(), F.col("is_anomaly")).otherwise(F.lit(False))
     sessions = (
-        anomalies.withWatermark("event_time", delay)
-        .groupBy("sensor", "source", F.session_window("event_time", gap))
+        timed.where(anomalous)
+        .groupBy("sensor", "source", F.session_window("event_time", f"{interval_seconds(gap)} seconds"))
         .agg(
             F.min("event_time").alias("start"),
             F.max("event_time").alias("end"),
