@@ -104,3 +104,38 @@ def test_site_level_audits(spark, data_dir, dataset):
     con = duck(tables)
     assert_same(jobs.late_readings_by_site(spark, tables), con, arrival.LATE_READINGS_BY_SITE_SQL)
     assert_same(jobs.fault_summary_by_site(spark, tables), con, faults.FAULT_SUMMARY_BY_SITE_SQL)
+
+
+def test_hot_site_runs_across_many_chunks(spark):
+    """Made-up hot site: long runs span many one-second chunks, with copies, against a plain scan."""
+    import random
+
+    rng = random.Random(7)
+    base_ms = 1_772_323_200_000
+    rows = []
+    for i in range(4_000):
+        flag = (i // 37) % 3 != 0
+        ts = base_ms + i * 250
+        row = ("temperature", 40.0 if flag else 20.0, "C", ts, "hot-site", False,
+               dt.datetime.fromtimestamp(ts // 1000, UTC), flag)
+        rows.append(row)
+        if rng.random() < 0.05:
+            rows.append(row)
+    schema = ("sensor string, value double, unit string, timestamp bigint, source string, anomaly boolean, "
+              "event_time timestamp, is_anomaly boolean")
+    readings = spark.createDataFrame(rows, schema)
+    expected, run = [], []
+    for row in sorted(rows, key=lambda r: (r[3], r[1])):
+        if row[7]:
+            run.append(row[3])
+        else:
+            if len(run) >= 3:
+                expected.append((run[0], run[-1], len(run)))
+            run = []
+    if len(run) >= 3:
+        expected.append((run[0], run[-1], len(run)))
+    got = sorted(
+        (r["start_timestamp"], r["end_timestamp"], r["n"])
+        for r in faults.anomaly_runs(readings, 3, chunk_ms=1_000).collect()
+    )
+    assert got == sorted(expected) and len(expected) > 20
