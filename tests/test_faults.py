@@ -139,3 +139,57 @@ def test_hot_site_runs_across_many_chunks(spark):
         for r in faults.anomaly_runs(readings, 3, chunk_ms=1_000).collect()
     )
     assert got == sorted(expected) and len(expected) > 20
+
+
+def test_hot_site_episodes_across_many_chunks(spark):
+    """Made-up anomalies of one site with gaps of 5 to 25 minutes, against a plain scan."""
+    import random
+
+    rng = random.Random(11)
+    t = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = []
+    for _ in range(600):
+        t += dt.timedelta(minutes=rng.choice([5, 10, 15, 15, 25]))
+        rows.append(("pressure", 1050.0, "hPa", int(t.timestamp() * 1000), "hot-site", False, t, True))
+    schema = ("sensor string, value double, unit string, timestamp bigint, source string, anomaly boolean, "
+              "event_time timestamp, is_anomaly boolean")
+    readings = spark.createDataFrame(rows, schema)
+    expected, session = [], [rows[0][6]]
+    for prev, cur in zip(rows, rows[1:]):
+        if cur[6] - prev[6] <= dt.timedelta(minutes=15):
+            session.append(cur[6])
+        else:
+            expected.append(session)
+            session = [cur[6]]
+    expected.append(session)
+    want = sorted((s[0], s[-1], len(s)) for s in expected if s[-1] - s[0] >= dt.timedelta(hours=2))
+    got = sorted(
+        (r["start"].astimezone(UTC), r["end"].astimezone(UTC), r["n"])
+        for r in faults.fault_episodes(readings, "15 minutes", "2 hours", "20 minutes").collect()
+    )
+    assert got == want and len(want) > 3
+
+
+def test_arrival_burst_on_one_broker_time(spark):
+    """Made-up burst: thousands of records share one broker time; slices split it by partition and offset."""
+    import random
+
+    rng = random.Random(3)
+    base = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = []
+    for offset in range(3_000):
+        broker = base if offset < 2_500 else base + dt.timedelta(seconds=offset)
+        event = base + dt.timedelta(seconds=rng.randint(-900, 900))
+        rows.append((broker, offset % 3, offset, "temperature", event))
+    df = spark.createDataFrame(
+        rows, "broker_time timestamp, partition int, offset bigint, sensor string, event_time timestamp"
+    )
+    behind, lag, best = 0, None, None
+    for broker, part, offset, _, event in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        if best is not None and event < best - dt.timedelta(minutes=2):
+            behind += 1
+            gap = int((best - dt.timedelta(minutes=2) - event).total_seconds())
+            lag = gap if lag is None else max(lag, gap)
+        best = event if best is None else max(best, event)
+    got = arrival.late_readings_audit(df, "2 minutes", 16).collect()
+    assert [(r["readings"], r["behind"], r["max_lag_seconds"]) for r in got] == [(3_000, behind, lag)]
