@@ -196,3 +196,20 @@ def test_curated_files_store_micros_timestamps(spark, lake):
     field = pq.ParquetFile(files[0]).schema_arrow.field("event_time")
     assert str(field.type).startswith("timestamp[us")
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_lookup_falls_back_to_curated(spark, lake):
+    only_curated = Lake(new_run_dir(spark, "test-lookup-curated"))
+    write_curated(zones.read_curated(spark, lake.curated).select(*CURATED_COLUMNS), only_curated.curated)
+    records = [json.loads(r["json"]) for r in sensor_stats_lookup(spark, only_curated, "humidity").collect()]
+    assert len(records) == 5 and all(r["sensor"] == "humidity" for r in records)
+    keys = [(r["timestamp"] is not None, r["timestamp"], r["source"] or "", r["value"]) for r in records]
+    assert keys == sorted(keys)
+    first = (
+        zones.read_curated(spark, only_curated.curated)
+        .where(F.col("sensor") == "humidity")
+        .orderBy(F.asc_nulls_first("timestamp"))
+        .select("timestamp")
+        .first()[0]
+    )
+    assert records[0]["timestamp"] == first
