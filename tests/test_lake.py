@@ -213,3 +213,20 @@ def test_lookup_falls_back_to_curated(spark, lake):
         .first()[0]
     )
     assert records[0]["timestamp"] == first
+
+
+def test_reconciliation_finds_a_lagging_zone(spark, lake):
+    raw = zones.read_raw(spark, lake.raw)
+    curated = zones.read_curated(spark, lake.curated)
+    consumption = zones.read_consumption(spark, lake.consumption)
+    complete = maintenance.zone_reconciliation_counts(raw, curated, consumption).collect()
+    assert all(r["raw_rows"] == r["curated_rows"] for r in complete)
+    assert all(
+        r["consumption_obs"] == (r["curated_rows"] if r["sensor"] is not None and r["dt"] is not None else 0)
+        for r in complete
+    )
+    lagging = curated.where(~F.col("sensor").eqNullSafe("pressure"))
+    rows = maintenance.zone_reconciliation_counts(raw, lagging, consumption).collect()
+    behind = [r for r in rows if r["raw_rows"] != r["curated_rows"]]
+    assert behind and all(r["sensor"] == "pressure" and r["curated_rows"] == 0 for r in behind)
+    assert len(rows) == len(complete)
