@@ -20,6 +20,7 @@ _MODULES = (readings, analytics, submissions, lake, streams)
 
 
 def available_jobs() -> dict:
+    """Every job of :mod:`sensorlake.jobs` by name."""
     jobs = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -29,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run or list jobs."""
     parser = argparse.ArgumentParser(prog="python -m sensorlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the input tables")

@@ -51,14 +51,17 @@ def utc_hour(ts: str | Column) -> Column:
 
 
 def utc_year(ts: str | Column) -> Column:
+    """Calendar year of a timestamp in UTC."""
     return F.year(utc_date(ts))
 
 
 def utc_month(ts: str | Column) -> Column:
+    """Month (1-12) of a timestamp in UTC."""
     return F.month(utc_date(ts))
 
 
 def utc_day(ts: str | Column) -> Column:
+    """Day of month of a timestamp in UTC."""
     return F.dayofmonth(utc_date(ts))
 
 

@@ -41,6 +41,8 @@ DOCUMENTED_CURATED_COLUMNS = DOCUMENTED_CURATED_PARTITIONS + [
 
 @dataclass(frozen=True)
 class DocumentedLake:
+    """Zone locations under the documented layout, below one root folder."""
+
     root: str
     topic: str = TOPIC
 

@@ -35,6 +35,7 @@ COUNT_REPORT_SCHEMA = T.StructType(
 
 
 def report_paths(out_dir: str) -> dict[str, str]:
+    """Where each report of one run is written under ``out_dir``."""
     return {
         name: f"{out_dir}/{name}"
         for name in ("top_anomaly_hours", "sensor_stats", "temperature_daily_trend", "counts")

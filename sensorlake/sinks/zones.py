@@ -98,6 +98,7 @@ def _salted(rows: DataFrame, folders: list[str], files_per_folder: int) -> DataF
 def curated_stream_writer(
     readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
 ) -> DataStreamWriter:
+    """Stream writer of the curated zone: Snappy Parquet by sensor and event date."""
     return (
         _salted(curated_rows(readings), CURATED_PARTITIONS, files_per_folder)
         .writeStream.format("parquet")
@@ -112,6 +113,7 @@ def curated_stream_writer(
 def raw_stream_writer(
     readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
 ) -> DataStreamWriter:
+    """Stream writer of the raw zone: JSON lines by ingest hour."""
     return (
         _salted(raw_rows(readings), INGEST_PARTITIONS, files_per_folder)
         .writeStream.format("json")
@@ -123,6 +125,7 @@ def raw_stream_writer(
 
 
 def consumption_stream_writer(stats_nested: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Stream writer of the consumption zone: closed windows as Parquet by sensor."""
     return (
         stats_nested.writeStream.format("parquet")
         .option("path", path)
