@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sensorlake.llm.boosted_trees import Trees, fit_trees
-from sensorlake.llm.words import distinct, text_blocks, word_hashes, words_by_text
+from sensorlake.llm.words import distinct, small_batches, text_blocks, word_hashes, words_by_text
 
 TRAINING_ROWS = 20_000
 KEEP_FROM = 0.3
@@ -25,12 +25,17 @@ _KIND[128:] = len(KINDS)
 _KINDS = len(KINDS) + 1
 
 
+def kinds_of_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each kind lie between two offsets."""
+    n = len(offsets) - 1
+    return np.bincount(_KIND[data] + np.repeat(np.arange(n) * _KINDS, np.diff(offsets)), minlength=n * _KINDS).reshape(n, _KINDS)
+
+
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of numbers for each text: sizes, shares of kinds of bytes, word lengths, repetition."""
     parts = []
     for _, data, offsets in text_blocks(texts):
-        n, size = len(offsets) - 1, np.diff(offsets)
-        kinds = np.bincount(_KIND[data] + np.repeat(np.arange(n) * _KINDS, size), minlength=n * _KINDS).reshape(n, _KINDS)
+        size, kinds = np.diff(offsets), kinds_of_bytes(data, offsets)
         hashes, starts = word_hashes(data, offsets)
         bounds = words_by_text(starts, offsets)
         words = np.diff(bounds)
@@ -80,7 +85,7 @@ def quality_scores(docs: DataFrame, model: Trees, score: str = "score", text_col
     schema = StructType([*kept.schema.fields, StructField(score, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_column):
             found = model.probability(text_statistics(batch[text_column]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, score])
 
