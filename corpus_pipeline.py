@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.byte_pair_encoding import decode_tokens, encode_texts
+from sensorlake.llm.byte_pair_encoding import encode_texts
 from sensorlake.llm.decontamination import without_benchmark_passages
 from sensorlake.llm.jobs import tokenizer_file
 from sensorlake.llm.near_duplicates import without_near_duplicates
@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``tokens`` and whether decoding gives the text back."""
-    encoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), tokenizer_file()), tokenizer_file())
+    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(), decoded_column="decoded")
     return encoded.select("doc_id", "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-KEPT_WORDS = 300_000
-BLOCK_CHARACTERS = 1 << 20
+from sensorlake.llm.words import small_batches
+
+KEPT_WORDS = 150_000
+TAIL = 4
 
 #: How byte-level tokenizers split text into words: contractions, letters, digits, other signs, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +46,10 @@ class ByteTokenizer:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         byte_of = byte_characters()
         self.ids = {bytes(map(byte_of.__getitem__, token)): k for token, k in model["vocab"].items()}
-        self.longest = max(map(len, self.ids))
+        self.packed = {k: np.int32(k).tobytes() for k in self.ids.values()}
+        self.reach: dict[bytes, int] = {}  # length of the longest token that ends in these bytes
+        for token in self.ids:
+            self.reach[token[-TAIL:]] = max(len(token), self.reach.get(token[-TAIL:], 0))
         vocabulary = model["vocab"]
         self.merged, self.parts, self.turn = {}, {}, {}
         for turn, pair in enumerate(model["merges"]):
@@ -83,45 +87,51 @@ class ByteTokenizer:
 
     def encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """``(word, ids)`` for sorted distinct words; the ids are 32-bit numbers in a row."""
-        ids, separate, before, last = self.ids, self.separate, b"", [(0, 0)]
+        ids, reach, separate, packed = self.ids, self.reach, self.separate, self.packed
+        before, last, begins = b"", [0], [0]
         for word in words:
-            del last[len(commonprefix((before, word))) + 1 :]
-            for end in range(len(last), len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
+            del last[shared + 1 :], begins[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                for begin in range(max(0, end - reach.get(word[max(0, end - TAIL) : end], TAIL - 1)), end):
                     token = ids.get(word[begin:end])
                     if token is None:
                         continue
                     if begin:
-                        pair = last[begin][0], token
+                        pair = last[begin], token
                         fits = separate.get(pair)
                         if fits is None:
                             fits = separate[pair] = self._stay_separate(*pair)
                         if not fits:
                             continue
-                    last.append((token, begin))
+                    last.append(token)
+                    begins.append(begin)
                     break
             found, end = [], len(word)
             while end:
-                token, end = last[end]
-                found.append(token)
+                found.append(packed[last[end]])
+                end = begins[end]
+            found.reverse()
             before = word
-            yield word, np.array(found[::-1], np.int32).tobytes()
+            yield word, b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit numbers in a row."""
         split = [[(part, None) if part in self.added else (None, self.words(part)) for part in self.split_added(text) if part] for text in texts]
         known = self.known
         new = {word for parts in split for _, words in parts if words for word in words if word not in known}
-        if len(known) + len(new) > KEPT_WORDS:
+        if len(known) + len(new) > KEPT_WORDS or len(self.separate) > 2 * KEPT_WORDS:
             known.clear()
             self.separate.clear()
             new = {word for parts in split for _, words in parts if words for word in words}
         known.update((word.decode(), ids) for word, ids in self.encode_words(sorted(word.encode() for word in new)))
         return [b"".join(self.added[part] if part else b"".join(map(known.__getitem__, words)) for part, words in parts) for parts in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids; bytes that form no character become U+FFFD, unknown ids nothing."""
-        return b"".join([self.bytes_of.get(k, b"") for k in ids]).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; bytes that form no character become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -129,55 +139,52 @@ def _tokenizer(definition: str) -> ByteTokenizer:
     return ByteTokenizer(definition)
 
 
-def _blocks(texts: pa.Array) -> Iterator[list[str]]:
-    block, size = [], 0
-    for text in texts:
-        block.append(text.as_py() or "")
-        size += len(block[-1])
-        if size > BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-    yield block
+def _with_fields(docs: DataFrame, added: dict) -> StructType:
+    return StructType([*(f for f in docs.schema.fields if f.name not in added), *(StructField(n, kind) for n, kind in added.items())])
 
 
-def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    names = [n for n in batch.schema.names if n != name]
-    return pa.RecordBatch.from_arrays([*(batch[n] for n in names), values], [*names, name])
+def _with_columns(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.RecordBatch:
+    names = [n for n in batch.schema.names if n not in added]
+    return pa.RecordBatch.from_arrays([*(batch[n] for n in names), *added.values()], [*names, *added])
 
 
-def _with_field(docs: DataFrame, name: str, kind) -> StructType:
-    return StructType([*(f for f in docs.schema.fields if f.name != name), StructField(name, kind)])
+def _definition(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text", tokens_column: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text", tokens_column: str = "tokens", decoded_column: str | None = None) -> DataFrame:
     """``docs`` with ``tokens_column``, the token ids of the whole text.
 
     Strings of special tokens in a text become those tokens. A null or empty text
     has no tokens. Every row stays; an existing column of that name is replaced.
+    With ``decoded_column``, the tokens are also decoded again, in the same pass.
     The file is read here, once, and travels with the job.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+    definition = _definition(tokenizer_file)
+    added = {tokens_column: ArrayType(IntegerType())} | ({decoded_column: StringType()} if decoded_column else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
-        for batch in batches:
-            encoded = [ids for block in _blocks(batch[text_column]) for ids in tokenizer.encode(block)]
+        for batch in small_batches(batches, text_column):
+            encoded = tokenizer.encode([text or "" for text in batch[text_column].to_pylist()])
             offsets = np.cumsum([0, *map(len, encoded)]) // 4
-            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-            yield _replaced(batch, tokens_column, tokens)
+            new = {tokens_column: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))}
+            if decoded_column:
+                new[decoded_column] = pa.array([tokenizer.decode(np.frombuffer(ids, np.int32)) for ids in encoded], pa.string())
+            yield _with_columns(batch, new)
 
-    return docs.mapInArrow(run, _with_field(docs, tokens_column, ArrayType(IntegerType())))
+    return docs.mapInArrow(run, _with_fields(docs, added))
 
 
 def decode_tokens(docs: DataFrame, tokenizer_file: str, tokens_column: str = "tokens", text_column: str = "decoded") -> DataFrame:
     """``docs`` with ``text_column``, the text that ``tokens_column`` stands for; null or no tokens give an empty text."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+    definition = _definition(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
-            yield _replaced(batch, text_column, pa.array([tokenizer.decode(ids.as_py() or []) for ids in batch[tokens_column]], pa.string()))
+            texts = [tokenizer.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch[tokens_column]]
+            yield _with_columns(batch, {text_column: pa.array(texts, pa.string())})
 
-    return docs.mapInArrow(run, _with_field(docs, text_column, StringType()))
+    return docs.mapInArrow(run, _with_fields(docs, {text_column: StringType()}))

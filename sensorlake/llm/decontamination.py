@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from sensorlake.llm.words import small_batches
+
 WINDOW = 10
 PART_BYTES = 256 << 10
 
@@ -108,7 +110,7 @@ def benchmark_passages(
     def passed(df: DataFrame, items: tuple[tuple[str, str], ...]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = _automaton(items, window)
-            for batch in batches:
+            for batch in small_batches(batches, text_column):
                 earlier = batch["found"] if "found" in batch.schema.names else [None] * batch.num_rows
                 found = [_scan(t.as_py(), e and e.as_py(), automaton) for t, e in zip(batch[text_column], earlier, strict=True)]
                 names = [n for n in batch.schema.names if n != "found"]

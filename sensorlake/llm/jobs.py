@@ -11,12 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.byte_pair_encoding import decode_tokens, encode_texts
+from sensorlake.llm.byte_pair_encoding import encode_texts
 from sensorlake.llm.decontamination import benchmark_passages
+from sensorlake.llm.language_model import language_scores
+from sensorlake.llm.license_scans import license_scan
+from sensorlake.llm.line_labels import fit_line_labels, line_quality
 from sensorlake.llm.near_duplicates import near_duplicates
 from sensorlake.llm.quality_classifier import KEEP_FROM, fit_quality, held_out, quality_scores
 from sensorlake.llm.repeated_passages import cut_repeated_passages
+from sensorlake.llm.sharding import kd_shards
 from sensorlake.llm.tables import read_table
+from sensorlake.llm.url_filters import filter_urls
+
+#: Rules of the URL report: a host with the start of a path, and what becomes of the pages below it.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -36,6 +44,40 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))
 
 
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rule holds for each page's URL, and whether the page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return filter_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of nearly equal size in bytes, split by document size, source and language."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.crc32(F.col("source").cast("binary")).alias("source"), F.crc32(F.col("lang").cast("binary")).alias("lang"),
+    )
+    placed = kd_shards(docs, ["ln(size)", "source", "lang"], "size")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and the sentences that name them."""
+    return license_scan(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "sentence_ids", "licenses")
+
+
+def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's words, lines and repeats, and whether enough of it is content."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_quality(docs, fit_line_labels(docs, read_table(spark, tables_dir, "labels"))).drop("text")
+
+
+def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out(10).alias("held_out"))
+    scores = language_scores(docs, "not held_out")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that lie in a ten-word window of a benchmark item."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -57,8 +99,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's tokens, and the text they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer_file()).select("doc_id", "tokens")
-    return decode_tokens(encoded, tokenizer_file()).select(
+    return encode_texts(docs, tokenizer_file(), decoded_column="decoded").select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), _sha256(F.array_join(F.col("tokens").cast("array<string>"), ",")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256")
     )
 

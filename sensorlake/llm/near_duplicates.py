@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.tables import written
-from sensorlake.llm.words import distinct, mix, shingle_hashes, text_blocks, word_hashes, words_by_text
+from sensorlake.llm.words import distinct, mix, shingle_hashes, small_batches, text_blocks, word_hashes, words_by_text
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 85
@@ -130,7 +130,7 @@ def linked(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
 
 def _fingerprints(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             sets = [(len(s), set_id(s), band_keys(s, bands, rows).view(np.int64)) if len(s) else (0, None, None) for s in shingle_sets(batch["text"], words)]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["text_key"], *(pa.array([s[k] for s in sets], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64()))))],

@@ -32,7 +32,7 @@ from sensorlake.llm.words import mix, powers, text_bytes
 
 LENGTH = 50
 ANCHOR = 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _STEP = 1 << 20
 _LAST = np.iinfo(np.int64).max
@@ -188,7 +188,7 @@ def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, n
     keys, windows, owners = (np.concatenate([np.zeros(0, t), *(np.frombuffer(x, t) for x in found[c].to_pylist())]) for c, t in (("keys", np.uint64), ("windows", np.int64), ("owners", np.int64)))
     by = np.argsort(keys)
     keys, begins = keys[by], (np.cumsum(windows) - windows)[by]
-    change = np.zeros(len(data) + 1, np.int64)
+    change = np.zeros(len(data) + 1, np.int32)
     for _, starts, n, own in _anchored_runs(data, offsets, length) if len(keys) else ():
         at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
         chosen = keys[at] == own
@@ -199,15 +199,15 @@ def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, n
         window = window[earlier]
         change[window] += 1
         change[window + length] -= 1
-    gone = np.cumsum(change[:-1]) > 0
-    total = np.concatenate(([0], np.cumsum(gone)))
-    opens = gone.copy()
-    opens[1:] &= ~gone[:-1]
-    inner = offsets[offsets < len(data)]
-    opens[inner] = gone[inner]
-    spans = np.concatenate(([0], np.cumsum(opens)))
-    kept = [data[a:b][~gone[a:b]].tobytes() if total[b] > total[a] else data[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
-    added = [pa.array(np.diff(offsets)), pa.array(total[offsets[1:]] - total[offsets[:-1]]), pa.array(spans[offsets[1:]] - spans[offsets[:-1]]), pa.array(kept, pa.binary())]
+    gone = np.cumsum(change, out=change)[:-1] > 0
+    del change
+    kept, removed, spans = [], [], []
+    for a, b in zip(offsets, offsets[1:], strict=False):
+        own = gone[a:b]
+        removed.append(int(np.count_nonzero(own)))
+        spans.append(int(np.count_nonzero(own[1:] & ~own[:-1])) + int(own[:1].sum()))
+        kept.append((data[a:b][~own] if removed[-1] else data[a:b]).tobytes())
+    added = [pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
     return pa.Table.from_arrays([*(texts[c] for c in names), *added], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
