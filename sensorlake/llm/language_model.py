@@ -190,7 +190,8 @@ def language_scores(
     are scored. ``score`` is the base-10 logarithm of the model's chance of the whole
     text, ``base_score`` that of its words one by one, each counted with 0.1 added.
     Null texts are empty and hold just the end. With nothing to learn from, all words
-    are alike. Every row stays; columns of the names above are replaced.
+    are alike. Every row stays; columns of the names above are replaced,
+    and one named ``block`` is left out.
     """
     docs = docs.withColumns({"text": F.col(text_column), "training": F.coalesce(F.expr(training), F.lit(False))})
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score", "block")

@@ -217,7 +217,8 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     Every row comes back once. A null text is an empty one and loses nothing, like
     any text shorter than ``length``. Rows of equal id never count as earlier than
     each other; a null id counts as later than all others, and ids must be whole
-    numbers. Columns of the names above are replaced; others stay as they are.
+    numbers. Columns of the names above are replaced and one named
+    ``block`` is left out; others stay as they are.
     ``kept`` may begin or end within a character.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "block")
@@ -242,9 +243,11 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` with shortened texts; a character that lost some of its bytes goes whole."""
-    cut = cut_repeated_passages(docs)
+    others = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    cut = cut_repeated_passages(docs.select("doc_id", "text", others.alias("others")))
     text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))))
-    cut = cut.withColumn("text", text)
+    cut = cut.select("doc_id", text.alias("text"), "others")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        own["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return cut.select(*(own.get(c, F.col(f"others.`{c}`")) for c in docs.columns))

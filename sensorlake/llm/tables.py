@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.session import new_run_dir, table_path
+from sensorlake.session import new_run_dir, table_path, written
+
+__all__ = ["read_table", "written", "written_in_blocks"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,17 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a new table in the session's shared folder and read back.
-
-    It cuts the lineage: a lost executor never makes Spark repeat what went
-    before, and each later use reads the table instead of computing it again.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def written_in_blocks(df: DataFrame, name: str, blocks: int) -> DataFrame:
     """``df`` with its column ``block`` written as a table bucketed by it, and read back.
 
