@@ -54,6 +54,20 @@ def to_json_records(df: DataFrame) -> DataFrame:
 OBJECT_PROBE_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
 
 
+def holds_one_object(text: Column) -> Column:
+    """False for text that goes on after a JSON object, which Spark's JSON reader would ignore.
+
+    Such text ends in something else than a brace, or has an object that follows
+    another; as the content of an array, the latter is not one element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(OBJECT_PROBE_SCHEMA))
+    return (
+        F.when(~F.rlike(text, F.lit(r"\}\s*$")), F.lit(False))
+        .when(F.rlike(text, F.lit(r"\}[\s,]*\{")), F.coalesce(F.size(elements) == 1, F.lit(False)))
+        .otherwise(F.lit(True))
+    )
+
+
 def with_json_struct(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
     """Add ``name``: the JSON text in column ``text`` parsed with ``schema``, decoded once per row.
 
@@ -61,7 +75,7 @@ def with_json_struct(df: DataFrame, text: str, schema: T.StructType, name: str)
     optimizer neither splits a generator into one parse per used field nor moves
     filters on its output below it, so every payload is decoded exactly once.
     """
-    parsed = F.from_json(F.col(text), schema)
+    parsed = F.from_json(F.when(holds_one_object(F.col(text)), F.col(text)), schema)
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 

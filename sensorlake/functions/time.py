@@ -80,6 +80,11 @@ def utc_timestamp_literal(value: str | _dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(to_utc_micros(value)))
 
 
+def utc_date_before(value: str | _dt.datetime) -> _dt.date:
+    """UTC calendar date of the last instant before a time."""
+    return _dt.date(1970, 1, 1) + _dt.timedelta(days=(to_utc_micros(value) - 1) // (_SECONDS_PER_DAY * 1_000_000))
+
+
 def utc_date_of(value: str | _dt.datetime) -> _dt.date:
     """UTC calendar date of a time given as ISO text or a datetime."""
     micros = to_utc_micros(value)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.config import check_core_sensor
-from sensorlake.functions.time import utc_date_of, utc_timestamp_literal
+from sensorlake.functions.time import utc_date_before, utc_date_of, utc_timestamp_literal
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.windows import flatten_window
 from sensorlake.schemas import CURATED_COLUMNS
@@ -53,7 +53,7 @@ def event_range_filter(
         if start is not None:
             df = df.where(day >= F.lit(utc_date_of(start)))
         if end is not None:
-            df = df.where(day <= F.lit(utc_date_of(end)))
+            df = df.where(day <= F.lit(utc_date_before(end)))
     return df
 
 

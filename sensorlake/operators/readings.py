@@ -53,6 +53,8 @@ def parse_readings(
     decoded = with_json_struct(texts, "_payload", READING_SCHEMA, "_reading")
     fields = [F.col(f"_reading.{c}").alias(c) for c in READING_COLUMNS]
     fields[READING_COLUMNS.index("value")] = strict_number(F.col("_reading.value"), F.col("_payload")).alias("value")
+    for name in ("sensor", "unit", "source"):
+        fields[READING_COLUMNS.index(name)] = strict_text(name, F.col("_payload")).alias(name)
     return decoded.select(*kept, *fields, *([F.col("_payload")] if keep_text else []))
 
 
@@ -66,6 +68,18 @@ def strict_number(value: Column, text: Column) -> Column:
     return F.when(special & F.regexp_like(text, F.lit(_QUOTED_SPECIAL_VALUE)), F.lit(None)).otherwise(value)
 
 
+def strict_text(name: str, text: Column) -> Column:
+    """The parsed text field ``name``, or null when it came from another JSON type.
+
+    Spark's JSON reader turns such values into text. Only a number as the sensor
+    is kept that way. The payload is searched only where the text looks like one.
+    """
+    value = F.col(f"_reading.{name}")
+    other = r"[tf\[{]" if name == "sensor" else r"[-0-9tf\[{]"
+    suspect = F.rlike(value, F.lit(r"^(true$|false$|-?[0-9]|[\[{])"))
+    return F.when(suspect & F.rlike(text, F.lit(rf'"{name}"\s*:\s*{other}')), F.lit(None)).otherwise(value)
+
+
 def plausible(value: Column, lo: Column | float, hi: Column | float) -> Column:
     """Non-null, non-NaN and strictly between ``lo`` and ``hi``."""
     return value.isNotNull() & ~F.isnan(value) & (value > lo) & (value < hi)
@@ -80,6 +94,16 @@ def keep_plausible(df: DataFrame, lo: float = PLAUSIBLE_MIN, hi: float = PLAUSIB
     return df.where(plausible(F.col("value"), lo, hi))
 
 
+def keep_plausible_by_rule(df: DataFrame, rules: Sequence[SensorRule]) -> DataFrame:
+    """Like :func:`keep_plausible`, with the range of a sensor's own rule where it has one."""
+    kept = plausible(F.col("value"), PLAUSIBLE_MIN, PLAUSIBLE_MAX)
+    for rule in rules:
+        if (rule.plausible_min, rule.plausible_max) != (PLAUSIBLE_MIN, PLAUSIBLE_MAX):
+            own = plausible(F.col("value"), rule.plausible_min, rule.plausible_max)
+            kept = F.when(F.col("sensor") == F.lit(rule.sensor), own).otherwise(kept)
+    return df.where(kept)
+
+
 def with_event_time(df: DataFrame) -> DataFrame:
     """Add ``event_time``: the epoch-millisecond ``timestamp`` at whole seconds, in UTC."""
     return df.withColumn("event_time", event_time_from_millis("timestamp"))
@@ -110,7 +134,7 @@ def enrich_readings(
     carry: Sequence[str] = MESSAGE_CARRY,
 ) -> DataFrame:
     """The curated readings: plausible readings with ``event_time`` and ``is_anomaly``."""
-    return flag_anomalies(with_event_time(keep_plausible(parse_readings(messages, carry=carry))), rules)
+    return flag_anomalies(with_event_time(keep_plausible_by_rule(parse_readings(messages, carry=carry), rules)), rules)
 
 
 def curated_readings(messages: DataFrame, rules: Sequence[SensorRule] = DEFAULT_RULES) -> DataFrame:

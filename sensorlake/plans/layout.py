@@ -22,7 +22,7 @@ from sensorlake.functions.time import utc_date, utc_hour
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.windows import window_stats_nested
 from sensorlake.schemas import CURATED_COLUMNS, CURATED_ZONE_SCHEMA
-from sensorlake.session import session_conf
+from sensorlake.session import session_conf, written
 from sensorlake.sinks.zones import PARQUET_WRITE_CONF
 
 DOMAIN = "iot"
@@ -66,8 +66,9 @@ def _date_parts(ts: str, names: list[str]) -> dict:
 
 
 def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str = WINDOW_SIZE) -> None:
-    """Append curated readings to all three zones under the documented layout."""
-    curated = readings.select(*CURATED_COLUMNS).withColumns(
+    """Append curated readings, decoded once, to all three zones under the documented layout."""
+    readings = written(readings.select(*CURATED_COLUMNS), "decoded_readings")
+    curated = readings.withColumns(
         {"domain": F.lit(DOMAIN), "sensor_type": F.col("sensor"), **_date_parts("event_time", ["year", "month", "day"])}
     ).drop("sensor")
     with session_conf(readings.sparkSession, PARQUET_WRITE_CONF):

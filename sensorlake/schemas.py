@@ -21,6 +21,9 @@ CURATED_COLUMNS = READING_COLUMNS + ["event_time", "is_anomaly"]
 EVENT_PARTITIONS = ["event_year", "event_month", "event_day"]
 CURATED_PARTITIONS = ["sensor"] + EVENT_PARTITIONS
 INGEST_PARTITIONS = ["ingest_year", "ingest_month", "ingest_day", "ingest_hour"]
+
+# Folder value of an empty sensor name, which would otherwise be stored like a missing one.
+EMPTY_SENSOR_FOLDER = "(empty)"
 WINDOW_STAT_COLUMNS = ["mean", "min", "max", "obs_count", "anomaly_count"]
 
 # Records of the topic, as the Kafka source delivers them and as a landed table stores them.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.operators.readings import with_event_partitions, with_ingest_partitions
-from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS, INGEST_PARTITIONS
+from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS, EMPTY_SENSOR_FOLDER, INGEST_PARTITIONS
 from sensorlake.session import session_conf
 
 CURATED_FILE_COLUMNS = CURATED_COLUMNS + ["event_year", "event_month", "event_day"]
@@ -26,9 +26,14 @@ PARQUET_WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS
 RAW_FILE_COLUMNS = CURATED_COLUMNS + ["ingest_time"] + INGEST_PARTITIONS
 
 
+def foldered_sensors(rows: DataFrame) -> DataFrame:
+    """Sensor names as folder values, which cannot be empty."""
+    return rows.withColumn("sensor", F.when(F.col("sensor") == "", F.lit(EMPTY_SENSOR_FOLDER)).otherwise(F.col("sensor")))
+
+
 def curated_rows(readings: DataFrame) -> DataFrame:
     """Curated readings with their event date partition columns."""
-    return with_event_partitions(readings.select(*CURATED_COLUMNS)).select(*CURATED_FILE_COLUMNS)
+    return foldered_sensors(with_event_partitions(readings.select(*CURATED_COLUMNS)).select(*CURATED_FILE_COLUMNS))
 
 
 def raw_rows(readings: DataFrame, now=None) -> DataFrame:
@@ -59,7 +64,7 @@ def write_raw(readings: DataFrame, path: str, now=None) -> None:
 def write_consumption(stats_nested: DataFrame, path: str) -> None:
     """Append window statistics (``window`` struct) to the consumption zone, by sensor."""
     with session_conf(stats_nested.sparkSession, PARQUET_WRITE_CONF):
-        stats_nested.write.mode("append").partitionBy("sensor").parquet(path)
+        foldered_sensors(stats_nested).write.mode("append").partitionBy("sensor").parquet(path)
 
 
 def archive_rows(messages: DataFrame, now=None) -> DataFrame:
@@ -78,9 +83,9 @@ def write_raw_archive(messages: DataFrame, path: str, now=None) -> None:
     archive_rows(messages, now).write.mode("append").partitionBy(*INGEST_PARTITIONS).json(path)
 
 
-# Streaming writers: one query per zone, each with its own checkpoint. Each
-# micro-batch is grouped by output folder before writing, so the number of files
-# stays bounded by folders, not by the tasks that decoded the batch.
+# Streaming writers: one query per zone, each with its own checkpoint. Curated
+# micro-batches are grouped by output folder before writing, so the number of
+# files stays bounded by folders, not by the tasks that decoded the batch.
 
 
 def _salted(rows: DataFrame, folders: list[str], files_per_folder: int) -> DataFrame:
@@ -96,9 +101,14 @@ def _salted(rows: DataFrame, folders: list[str], files_per_folder: int) -> DataF
 
 
 def curated_stream_writer(
-    readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
+    readings: DataFrame, path: str, checkpoint: str, files_per_folder: int | None = None
 ) -> DataStreamWriter:
-    """Stream writer of the curated zone: Snappy Parquet by sensor and event date."""
+    """Stream writer of the curated zone: Snappy Parquet by sensor and event date.
+
+    A folder gets at most ``files_per_folder`` files in each micro-batch, by
+    default one for every eight cores and four at least.
+    """
+    files_per_folder = files_per_folder or max(4, readings.sparkSession.sparkContext.defaultParallelism // 8)
     return (
         _salted(curated_rows(readings), CURATED_PARTITIONS, files_per_folder)
         .writeStream.format("parquet")
@@ -110,12 +120,14 @@ def curated_stream_writer(
     )
 
 
-def raw_stream_writer(
-    readings: DataFrame, path: str, checkpoint: str, files_per_folder: int = 4
-) -> DataStreamWriter:
-    """Stream writer of the raw zone: JSON lines by ingest hour."""
+def raw_stream_writer(readings: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Stream writer of the raw zone: JSON lines by ingest hour.
+
+    A micro-batch has one ingest hour or two, so the tasks that decoded it write
+    it as it is, one file each, without a shuffle.
+    """
     return (
-        _salted(raw_rows(readings), INGEST_PARTITIONS, files_per_folder)
+        raw_rows(readings)
         .writeStream.format("json")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -127,7 +139,7 @@ def raw_stream_writer(
 def consumption_stream_writer(stats_nested: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Stream writer of the consumption zone: closed windows as Parquet by sensor."""
     return (
-        stats_nested.writeStream.format("parquet")
+        foldered_sensors(stats_nested).writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .partitionBy("sensor")

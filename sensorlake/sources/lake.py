@@ -23,6 +23,7 @@ from sensorlake.schemas import (
     CONSUMPTION_ZONE_SCHEMA,
     CURATED_COLUMNS,
     CURATED_ZONE_SCHEMA,
+    EMPTY_SENSOR_FOLDER,
     EVENT_PARTITIONS,
     RAW_ARCHIVE_SCHEMA,
     RAW_ZONE_SCHEMA,
@@ -56,9 +57,14 @@ class Lake:
         return f"{self.root}/archive"
 
 
+def named_sensors(zone: DataFrame) -> DataFrame:
+    """Sensor names as they were sent; conditions on them still select directories."""
+    return zone.withColumn("sensor", F.when(F.col("sensor") == F.lit(EMPTY_SENSOR_FOLDER), F.lit("")).otherwise(F.col("sensor")))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated zone with its partition columns, in reading-field order."""
-    return spark.read.schema(CURATED_ZONE_SCHEMA).parquet(path).select(*CURATED_ZONE_COLUMNS)
+    return named_sensors(spark.read.schema(CURATED_ZONE_SCHEMA).parquet(path)).select(*CURATED_ZONE_COLUMNS)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +79,7 @@ def read_raw_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_consumption(spark: SparkSession, path: str) -> DataFrame:
     """The consumption zone: one row per window and sensor, window as a struct."""
-    return spark.read.schema(CONSUMPTION_ZONE_SCHEMA).parquet(path).select(*CONSUMPTION_ZONE_COLUMNS)
+    return named_sensors(spark.read.schema(CONSUMPTION_ZONE_SCHEMA).parquet(path)).select(*CONSUMPTION_ZONE_COLUMNS)
 
 
 def zone_exists(spark: SparkSession, path: str) -> bool:
@@ -144,6 +150,11 @@ def latest_year(curated_zone: DataFrame) -> int | None:
     return curated_zone.agg(F.max("event_year")).first()[0]
 
 
+def _of_year(curated_zone: DataFrame, year: int | None) -> DataFrame:
+    """The rows of one event year; none when the zone has no event year at all."""
+    return curated_zone.where(F.lit(False) if year is None else F.col("event_year") == F.lit(year))
+
+
 def pruned_count(curated_zone: DataFrame, sensor: str = "temperature", year: int | None = None) -> DataFrame:
     """``[sensor, event_year, n]``: positive readings of one sensor and year, read from those partitions only.
 
@@ -151,7 +162,7 @@ def pruned_count(curated_zone: DataFrame, sensor: str = "temperature", year: int
     """
     if year is None:
         year = latest_year(curated_zone)
-    rows = slice_lake(curated_zone, sensor=sensor, year=year, above=0.0)
+    rows = _of_year(slice_lake(curated_zone, sensor=sensor, above=0.0), year)
     return rows.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(sensor).alias("sensor"), F.lit(year).cast("int").alias("event_year"), "n"
     )
@@ -176,7 +187,7 @@ def pruning_report(curated_zone: DataFrame, sensor: str = "temperature", year: i
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
         ).select(F.lit(name).alias("scope"), "files", "bytes", "rows")
 
-    selected = slice_lake(curated_zone, sensor=sensor, year=year)
+    selected = _of_year(slice_lake(curated_zone, sensor=sensor), year)
     return scope(curated_zone, "all").unionByName(scope(selected, "selected"))
 
 

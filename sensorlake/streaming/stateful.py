@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from sensorlake.config import WATERMARK_DELAY
 from sensorlake.operators.duplicates import REPLAY_KEY
 from sensorlake.operators.faults import interval_seconds
+from sensorlake.operators.readings import enrich_readings
 from sensorlake.schemas import CURATED_COLUMNS
 
 
-def stream_dedupe_readings(readings: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Drop repeats of (sensor, source, timestamp, value) that arrive within the watermark delay.
+def stream_dedupe_readings(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The curated readings without repeats of (sensor, source, timestamp, value) that arrive within ``delay``.
 
-    State for a reading is kept until the watermark passes its event time plus
-    ``delay``. Readings without an event time cannot be placed on the watermark
-    and pass through unchanged.
+    The watermark follows the broker's time. What a reading says about its own time
+    may be late, in the future or missing, and neither silences it nor others.
     """
-    timed = readings.where(F.col("event_time").isNotNull())
-    untimed = readings.where(F.col("event_time").isNull()).select(*CURATED_COLUMNS)
-    deduped = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(REPLAY_KEY)
-    return deduped.select(*CURATED_COLUMNS).unionByName(untimed)
+    arrived = messages.withColumnRenamed("timestamp", "arrived")
+    readings = enrich_readings(arrived, carry=("arrived",)).withWatermark("arrived", delay)
+    return readings.dropDuplicatesWithinWatermark(REPLAY_KEY).select(*CURATED_COLUMNS)
+
+
+# Anomalies that belong to one session are merged in each task before the shuffle,
+# so a busy site sends one row per session and task. Set while such a query starts.
+ALERT_CONF = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def stream_fault_alerts(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,12 +67,12 @@ def test_sensor_names_survive_directories(spark, lake):
 def test_partition_pruning_in_plans(spark, lake):
     zone = zones.read_curated(spark, lake.curated)
     plan = _plan(zones.slice_lake(zone, "pressure", 2026, 1000.0))
-    assert "PartitionFilters: [isnotnull(sensor" in plan and "event_year" in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(event_year.*sensor#\d+ = pressure\)", plan)
     assert "PushedFilters: [IsNotNull(value), GreaterThan(value,1000.0)]" in plan
     listing = lookups.list_anomalies(zone, "pressure", "2026-03-10 00:00:00", "2026-03-12 00:00:00")
     assert "make_date(event_year" in _plan(listing)
     counted = zones.pruned_count(zone, "temperature", 2026)
-    assert "PartitionFilters: [isnotnull(sensor" in _plan(counted)
+    assert re.search(r"PartitionFilters: \[.*sensor#\d+ = temperature\)", _plan(counted))
 
 
 def test_column_pruning_in_plans(spark, lake):
@@ -230,3 +231,26 @@ def test_reconciliation_finds_a_lagging_zone(spark, lake):
     behind = [r for r in rows if r["raw_rows"] != r["curated_rows"]]
     assert behind and all(r["sensor"] == "pressure" and r["curated_rows"] == 0 for r in behind)
     assert len(rows) == len(complete)
+
+
+def test_empty_sensor_name_and_zone_without_years(spark):
+    """Made-up readings: an empty name stays apart from a missing one, and no event year means no match."""
+    from sensorlake.operators.readings import curated_readings
+    from sensorlake.session import new_run_dir
+
+    messages = spark.createDataFrame([(b'{"sensor":"","value":1}',), (b'{"value":2}',), (b'{"sensor":"temperature","value":3}',)], "value binary")
+    lake = Lake(new_run_dir(spark, "test-names"))
+    write_curated(curated_readings(messages), lake.curated)
+    zone = zones.read_curated(spark, lake.curated)
+    assert {(r["sensor"], r["value"]) for r in zone.collect()} == {("", 1.0), (None, 2.0), ("temperature", 3.0)}
+    assert zones.pruned_count(zone).first()["n"] == 0
+    assert {r["scope"]: r["rows"] for r in zones.pruning_report(zone).collect()} == {"all": 3, "selected": 0}
+
+
+def test_raw_archive_holds_every_payload(spark, odd):
+    from sensorlake.jobs import lake as jobs
+
+    found = jobs.raw_archive_verbatim(spark, odd).groupBy("partition", "offset", "payload").count()
+    sent = spark.read.parquet(f"{odd}/sensor_messages.parquet").selectExpr("partition", "offset", "cast(value as string) payload")
+    assert found.exceptAll(sent.groupBy("partition", "offset", "payload").count()).isEmpty()
+    assert found.agg({"count": "sum"}).first()[0] == sent.count()

@@ -188,3 +188,29 @@ def test_encode_decode_round_trip(spark, odd):
         body = json.loads(row["v"])
         assert set(body) <= {"sensor", "value", "unit", "timestamp", "source", "anomaly"}
         assert body.get("sensor") == row["k"]
+
+
+def test_only_one_object_and_text_in_text_fields(spark):
+    """Made-up payloads: text after the object, two objects, and other types where text belongs."""
+    from sensorlake.operators.readings import parse_readings
+
+    payloads = [
+        '{"sensor":"a","value":1} xyz', '{"sensor":"a","value":1}{"sensor":"b","value":2}', '{"sensor":"a","value":1},{"sensor":"b"}',
+        '{"sensor":true,"value":1,"unit":{"x":1},"source":[1]}', '{"sensor":7,"value":1,"unit":7,"source":"true"}',
+        '{"sensor":"}{","value":1,"more":[{"a":1},{"b":2}]} \n',
+    ]
+    rows = parse_readings(spark.createDataFrame([(p.encode(),) for p in payloads], "value binary"), carry=()).collect()
+    assert [(r["sensor"], r["value"], r["unit"], r["source"]) for r in rows] == [
+        (None, None, None, None), (None, None, None, None), (None, None, None, None),
+        (None, 1.0, None, None), ("7", 1.0, None, "true"), ("}{", 1.0, None, None),
+    ]
+
+
+def test_rules_bring_their_own_range(spark):
+    """A made-up rule for co2 allows values that the default range drops."""
+    from sensorlake.config import SensorRule
+    from sensorlake.operators.readings import enrich_readings
+
+    messages = spark.createDataFrame([(b'{"sensor":"co2","value":5000}',), (b'{"sensor":"x","value":5000}',)], "value binary")
+    kept = enrich_readings(messages, rules=[SensorRule("co2", "ppm", 0.0, 10000.0, alert_above=1000.0)], carry=()).collect()
+    assert [(r["sensor"], r["is_anomaly"]) for r in kept] == [("co2", True)]
