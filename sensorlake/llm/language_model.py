@@ -214,7 +214,7 @@ def language_scores(
     model = _train(texts, words, states, passes)
 
     longs, doubles = ([StructField(n, t()) for n in found] for t, found in ((LongType, ("n_tokens", "n_known")), (DoubleType, ("base_score", "score"))))
-    schema = StructType([*(docs.schema[n] for n in names), *longs, *doubles])
+    schema = StructType([*(texts.schema[n] for n in names), *longs, *doubles])
     known = counts.where("block is not null").select("block", "hashes", "counts")
     scored = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(lambda t, c: _scored(t, c, words, model, names), schema)
     return scored.withColumn("train_tokens", F.lit(words.tokens).cast("long"))

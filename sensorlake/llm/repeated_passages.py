@@ -237,7 +237,7 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     owners = pieces.groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary")
     longs = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     return texts.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(
-        lambda t, f: _cut(t, f, text_column, id_column, length, names), StructType([*docs.schema.fields, *longs, StructField("kept", BinaryType())])
+        lambda t, f: _cut(t, f, text_column, id_column, length, names), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])
     )
 
 
