@@ -152,3 +152,9 @@ def late_readings_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fault_summary_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and site: fault episodes (15-minute gap, 2-hour minimum), their total and longest duration."""
     return faults.fault_summary(faults.fault_episodes(_curated(spark, tables_dir), "15 minutes", "2 hours"))
+
+
+def fault_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fault episode with the anomalies of the site's other sensors in the same time."""
+    readings = _curated(spark, tables_dir)
+    return faults.fault_context(readings, faults.fault_episodes(readings, "15 minutes", "2 hours"))

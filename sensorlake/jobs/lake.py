@@ -15,13 +15,14 @@ from sensorlake.operators.duplicates import missing_from_curated as missing_rows
 from sensorlake.operators.readings import curated_readings
 from sensorlake.plans import layout, maintenance, reports, serving
 from sensorlake.plans.ingest import backfill_lake, consumption_rows
+from sensorlake.plans.ingest import reprocess_with_catalog as reprocess
 from sensorlake.schemas import CURATED_COLUMNS
 from sensorlake.session import new_run_dir
 from sensorlake.sinks.export import export_csv, read_csv_report
 from sensorlake.sinks.zones import write_curated, write_raw, write_raw_archive
 from sensorlake.sources import lake as zones
 from sensorlake.sources.lake import Lake
-from sensorlake.sources.tables import read_messages
+from sensorlake.sources.tables import read_catalog, read_messages
 
 WINDOW_EXPORT_SCHEMA = T.StructType(
     [
@@ -110,6 +111,12 @@ def batch_ingest_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumption_rows(spark, _with_backfilled_lake(spark, tables_dir, "batch_ingest_lake"))
 
 
+def reprocess_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a new lake under the sensor catalog's rules; return what they change for each sensor."""
+    lake = _new_lake(spark, "reprocess_with_catalog")
+    return reprocess(read_messages(spark, tables_dir), read_catalog(spark, tables_dir), lake)
+
+
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the consumption zone as CSV with a header and read the export back."""
     lake = _with_backfilled_lake(spark, tables_dir, "csv_export")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import readings as ops
+from sensorlake.operators import topic_audit
+from sensorlake.session import table_path
 from sensorlake.sinks.topic import encode_messages as encode
 from sensorlake.sources.tables import read_catalog, read_messages
 
@@ -52,3 +54,18 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dropped_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the ingest drops, counted by reason."""
     return ops.dropped_messages(read_messages(spark, tables_dir))
+
+
+def topic_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and repeatedly landed offsets of each topic partition."""
+    return topic_audit.topic_completeness(spark.read.parquet(table_path(tables_dir, "sensor_messages")))
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload fields and their JSON types: how many messages have them, and since when."""
+    return topic_audit.payload_fields(read_messages(spark, tables_dir))
+
+
+def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of two hours or more without a message of a site's sensor."""
+    return topic_audit.silent_sensors(read_messages(spark, tables_dir), "2 hours")

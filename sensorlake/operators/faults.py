@@ -23,6 +23,7 @@ from sensorlake.schemas import CURATED_COLUMNS
 from sensorlake.session import work_root
 
 SERIES = ["sensor", "source"]
+EPISODE = [*SERIES, "start", "end", "n"]
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -203,6 +204,43 @@ def fault_episodes(
     )
 
 
+def _episode_spans(episodes: DataFrame, bucket: int) -> DataFrame:
+    """A row for each bucket of ``bucket`` seconds that an episode touches, its columns prefixed with ``_e_``.
+
+    Episodes derive from all readings; checkpointing the spans once lets the size
+    check and the join read them instead of recomputing them.
+    """
+    work_root(episodes.sparkSession)
+    buckets = F.sequence(_floor_seconds(F.col("start"), bucket), _floor_seconds(F.col("end"), bucket))
+    return episodes.select(*[F.col(c).alias(f"_e_{c}") for c in EPISODE], F.explode(buckets).alias("_e_bucket")).checkpoint(eager=True)
+
+
+def fault_context(readings: DataFrame, episodes: DataFrame, bucket: str | int = "1 hour") -> DataFrame:
+    """Each fault episode with what the site's other sensors reported between its start and end.
+
+    Adds ``other_readings``, ``other_anomalies`` among them, and ``other_sensors``,
+    the number of sensors with an anomaly: none speaks for a faulty sensor, several
+    for a real event. Episodes and readings meet by site and hour, and counts are
+    combined by sensor before they are moved.
+    """
+    b = interval_seconds(bucket)
+    spans = _episode_spans(episodes, b)
+    episode = [f"_e_{c}" for c in EPISODE]
+    keyed = readings.withColumn("_bucket", _floor_seconds(F.col("event_time"), b))
+    cond = (
+        keyed["source"].eqNullSafe(spans["_e_source"])
+        & (keyed["_bucket"] == spans["_e_bucket"])
+        & (keyed["sensor"] != spans["_e_sensor"])
+        & keyed["event_time"].between(spans["_e_start"], spans["_e_end"])
+    )
+    others = join_small(keyed, spans, on=cond, how="inner").groupBy(*episode, "sensor").agg(F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies"))
+    alone = spans.select(*episode, F.lit(None).cast("string").alias("sensor"), F.lit(0).alias("readings"), F.lit(0).alias("anomalies")).distinct()
+    counts = others.union(alone).groupBy(*episode).agg(
+        F.sum("readings").alias("other_readings"), F.sum("anomalies").alias("other_anomalies"), F.count_if(F.col("anomalies") > 0).alias("other_sensors")
+    )
+    return counts.withColumnsRenamed({f"_e_{c}": c for c in EPISODE})
+
+
 def tag_quality_episodes(
     readings: DataFrame,
     episodes: DataFrame,
@@ -216,20 +254,7 @@ def tag_quality_episodes(
     Episodes of one series never overlap, so each reading matches at most one.
     """
     b = interval_seconds(bucket)
-    spans = episodes.select(
-        *[F.col(c).alias(f"_e_{c}") for c in SERIES],
-        F.col("start").alias("_e_start"),
-        F.col("end").alias("_e_end"),
-        F.explode(
-            F.sequence(
-                _floor_seconds(F.col("start"), b), _floor_seconds(F.col("end"), b)
-            )
-        ).alias("_e_bucket"),
-    )
-    # The spans derive from all readings; checkpointing them once lets the size
-    # check and the join read the stored spans instead of recomputing them.
-    work_root(readings.sparkSession)
-    spans = spans.checkpoint(eager=True)
+    spans = _episode_spans(episodes, b)
     keyed = readings.withColumn("_bucket", _floor_seconds(F.col("event_time"), b))
     cond = (
         keyed["sensor"].eqNullSafe(spans["_e_sensor"])
@@ -316,3 +341,12 @@ SELECT sensor, source, count(*) AS episodes,
        sum(n) AS readings
 FROM e GROUP BY sensor, source
 """
+
+FAULT_CONTEXT_SQL = f"""WITH e AS ({FAULT_EPISODES_SQL}), curated AS ({CURATED_READINGS_SQL})
+SELECT e.sensor, e.source, e.start, e."end", e.n, count(c.sensor) AS other_readings,
+       count(*) FILTER (WHERE c.is_anomaly) AS other_anomalies,
+       count(DISTINCT c.sensor) FILTER (WHERE c.is_anomaly) AS other_sensors
+FROM e LEFT JOIN curated c
+  ON c.source IS NOT DISTINCT FROM e.source AND c.sensor <> e.sensor AND c.event_time BETWEEN e.start AND e."end"
+GROUP BY e.sensor, e.source, e.start, e."end", e.n
+"""

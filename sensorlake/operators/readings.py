@@ -177,8 +177,8 @@ def catalog_rules_from_table(catalog: DataFrame) -> DataFrame:
     )
 
 
-def apply_catalog_rules(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plausibility and anomaly rules taken from a sensor catalog table.
+def judge_by_catalog(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``parsed`` with ``event_time``, ``is_anomaly`` and ``kept``, by the rules of a sensor catalog table.
 
     A reading's sensor matches a catalog row by exact text. Matched readings are
     kept when strictly inside the row's plausible range and are anomalies when
@@ -196,15 +196,19 @@ def apply_catalog_rules(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     breach = F.coalesce(value < F.col("_below"), F.lit(False)) | F.coalesce(
         value > F.col("_above"), F.lit(False)
     )
-    out_cols = [c for c in parsed.columns]
-    return (
-        joined.where(F.coalesce(keep, F.lit(False)))
-        .withColumn("event_time", event_time_from_millis("timestamp"))
-        .withColumn("is_anomaly", matched & breach)
-        .select(*[F.col(f"`{c}`") for c in out_cols], "event_time", "is_anomaly")
+    return joined.select(
+        *[F.col(f"`{c}`") for c in parsed.columns],
+        event_time_from_millis("timestamp").alias("event_time"),
+        (matched & breach).alias("is_anomaly"),
+        F.coalesce(keep, F.lit(False)).alias("kept"),
     )
 
 
+def apply_catalog_rules(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The readings that the catalog's rules keep, with event time and anomaly flag."""
+    return judge_by_catalog(parsed, catalog).where("kept").drop("kept")
+
+
 def drop_reason(is_object: Column, value: Column) -> Column:
     """Why the ingest drops a message, or null when it keeps it.
 

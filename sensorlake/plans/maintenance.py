@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.config import WATERMARK_DELAY, WINDOW_SIZE
 from sensorlake.functions.time import utc_date
 from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.joins import join_small
-from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS
+from sensorlake.operators.windows import flatten_window, window_stats_nested
+from sensorlake.schemas import CURATED_COLUMNS, CURATED_PARTITIONS, WINDOW_STAT_COLUMNS
 from sensorlake.session import session_conf
-from sensorlake.sinks.zones import PARQUET_WRITE_CONF, write_curated
-from sensorlake.sources.lake import read_curated, read_raw
+from sensorlake.sinks.zones import PARQUET_WRITE_CONF, write_consumption, write_curated
+from sensorlake.sources.lake import Lake, read_consumption, read_curated, read_raw
 
 DEFAULT_ROWS_PER_FILE = 2_000_000
 
@@ -105,6 +107,41 @@ def zone_reconciliation_counts(raw: DataFrame, curated: DataFrame, consumption:
     )
 
 
+def restate_windows(spark: SparkSession, lake: Lake, target_path: str, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Write the closed windows of a streamed lake anew, from all curated readings, and list those that changed.
+
+    The stream closes a window when its watermark, the latest event time less
+    ``delay``, passes the end; readings that come later reach the curated zone only.
+    The corrected zone goes to ``target_path``; the lake is only read. Returns
+    ``[window_start, window_end, sensor, stored_obs, mean, min, max, obs_count,
+    anomaly_count]`` for each window with more readings than the stream counted.
+    """
+    curated = read_curated(spark, lake.curated)
+    latest = curated.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    watermark = F.timestamp_micros(F.lit(latest).cast("long")) - F.expr(f"INTERVAL {delay}")
+    write_consumption(window_stats_nested(curated, size).where(F.col("window.end") <= watermark), target_path)
+    corrected = flatten_window(read_consumption(spark, target_path)).where("sensor is not null")
+    stored = flatten_window(read_consumption(spark, lake.consumption)).select("window_start", "sensor", F.col("obs_count").alias("counted"))
+    found = corrected.join(stored, ["window_start", "sensor"], "left").withColumn("stored_obs", F.coalesce("counted", F.lit(0)).cast("long"))
+    return found.where("obs_count > stored_obs").select("window_start", "window_end", "sensor", "stored_obs", *WINDOW_STAT_COLUMNS)
+
+
+# DuckDB SQL over the table sensor_messages for a lake that was streamed day by day: a window
+# misses the readings of each day before which the watermark had passed its end.
+RESTATE_WINDOWS_SQL = f"""WITH c AS (
+  SELECT *, CAST(broker_time AS DATE) AS day, epoch(event_time)::BIGINT // 300 * 300 AS ws
+  FROM ({CURATED_READINGS_SQL}) WHERE event_time IS NOT NULL AND sensor IS NOT NULL
+),
+latest AS (SELECT CAST(broker_time AS DATE) AS day, max(event_time) AS t FROM ({CURATED_READINGS_SQL}) GROUP BY 1),
+marks AS (
+  SELECT day, coalesce(epoch(max(t) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))::BIGINT - 120, 0) AS mark FROM latest
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 300) * 1000000) AS window_end, sensor,
+       count(*) FILTER (WHERE ws + 300 > mark) AS stored_obs, avg(value) AS mean, min(value) AS min, max(value) AS max,
+       count(*) AS obs_count, count(*) FILTER (WHERE is_anomaly) AS anomaly_count
+FROM c JOIN marks USING (day) GROUP BY ws, sensor HAVING count(*) FILTER (WHERE ws + 300 <= mark) > 0
+"""
+
 # DuckDB oracle for a lake backfilled from the table sensor_messages: raw and curated
 # hold the curated readings, consumption the five-minute windows of them.
 ZONE_RECONCILIATION_AFTER_BACKFILL_SQL = f"""WITH curated AS ({CURATED_READINGS_SQL})
