@@ -89,7 +89,8 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url_column: str = "url", defa
     )
 
     parts = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(tuple(r) for r in found.select("key", "spread").orderBy("spread", "key").limit(SPLIT_SAMPLE).collect())
+    drawn = found.select("key", "spread").where(F.pmod("spread", F.lit(urls.count() // SPLIT_SAMPLE + 1)) == 0)  # so that no task sends a whole sample
+    sample = sorted(tuple(r) for r in drawn.orderBy("spread", "key").limit(SPLIT_SAMPLE).collect())
     cuts = [sample[k * len(sample) // parts] for k in range(1, parts)] if sample else []
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
