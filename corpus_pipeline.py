@@ -32,8 +32,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to 85 percent or more."""
-    return without_near_duplicates(docs)
+    """One document of each group whose five-word shingles agree to 80 percent or more.
+
+    With 60 bands of 7 rows, a pair just at 0.80 is missed with a chance of one in a million.
+    """
+    return without_near_duplicates(docs, threshold=80, bands=60, band_rows=7)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -202,7 +202,7 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """The rows of ``docs(doc_id, text, ...)`` that stay: one document of each component, exact repeats once."""
-    found = near_duplicates(docs).where("not (doc_id <=> component_id)").select("doc_id").distinct()
+    found = near_duplicates(docs, threshold=threshold, bands=bands, band_rows=band_rows).where("not (doc_id <=> component_id)").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from sensorlake.llm import markov_model
 from sensorlake.llm.boosted_trees import fit_trees
 from sensorlake.llm.byte_pair_encoding import decode_tokens, encode_texts
@@ -90,6 +91,14 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_agree_to_80_percent(spark):
+    """Of 90 shingles, each changed word replaces five: two leave 80 of 100 in common, three 75 of 105."""
+    plain = [f"w{k}" for k in range(94)]
+    texts = [" ".join(f"{w}x{n}" if k in range(20, 20 + 10 * n, 10) else w for k, w in enumerate(plain)) for n in (0, 2, 3)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in keep_one_of_near_duplicates(spark, frame, "").collect()) == [0, 2]
+
+
 def test_repeated_passages(docs, rows, empty):
     late, first = 2**63 - 1, {}
     for i, text in rows:
