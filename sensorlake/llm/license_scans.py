@@ -41,27 +41,39 @@ RULES = [
 ]
 
 
-def normalised_sentences(text: Column) -> Column:
-    """The sentences of a text in lower case, with one space for each run of other signs than letters and digits.
+def normalised_lines(text: Column) -> Column:
+    """A text in lower case between line breaks, with one space for each run of other signs than letters and digits.
 
-    A sentence ends at a stop before white space, or at a line break unless the
-    next line goes on in lower case, as wrapped text does.
+    A stop before white space becomes a line ``S`` of its own. Lines that go on in
+    lower case, as wrapped text does, are joined to the one before; at all other
+    breaks a sentence may end or go on.
     """
-    parted = F.regexp_replace(text, r"[.!?]\s+|\n(?!\p{Ll})", "\n\n")
-    parted = F.regexp_replace(F.regexp_replace(parted, r"(?<!\n)\n(?!\n)", " "), r"[^\p{L}\p{N}\n]+", " ")
-    return F.split(F.trim(F.lower(parted)), r" ?\n[ \n]*")
+    joined = F.lower(F.concat(F.lit("\n"), F.regexp_replace(text, r"\n(?=\p{Ll})", " "), F.lit("\n")))
+    parted = F.regexp_replace(F.regexp_replace(joined, r"[.!?]\s+", "\nS\n"), r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(parted, r" ?\n[ \n]*", "\n")
+
+
+def _words(lines: Column) -> Column:
+    """The words of normalised lines between single spaces, without stops at either end."""
+    return F.btrim(F.translate(lines, "\n", " "), F.lit("S "))
 
 
 def license_scan(docs: DataFrame, text_column: str = "text", sentences: dict[int, str] | None = None, rules: list[tuple[str, list[int]]] | None = None) -> DataFrame:
     """``docs`` with ``sentence_ids``, the known sentences of a text in their order, and ``licenses``, sorted.
 
+    A known sentence counts wherever it fills whole lines or all between two stops,
+    wrapped in any way and with comment signs or indents before its lines.
     A rule holds where its sentences follow each other, whatever unknown ones stand
     between. Longer rules come first, and a sentence counts for one rule only. Null
     and empty texts have neither. Every row stays; columns of those names are replaced.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = F.create_map(*(c for number, sentence in sentences.items() for c in (F.element_at(normalised_sentences(F.lit(sentence)), 1), F.lit(number))))
-    numbers = F.filter(F.transform(normalised_sentences(F.coalesce(F.col(text_column), F.lit(""))), lambda s: known[s]), lambda n: n.isNotNull())
+    plain = {number: _words(normalised_lines(F.lit(sentence))) for number, sentence in sentences.items()}
+    known = F.create_map(*(c for number, words in plain.items() for c in (words, F.lit(number))))
+    longest_first = F.array_join(F.sort_array(F.array(*plain.values()), asc=False), "|")
+    pattern = F.concat(F.lit(r"\n(?:"), F.replace(longest_first, F.lit(" "), F.lit(r"[ \n]")), F.lit(r")(?=\n)"))
+    found = F.regexp_extract_all(normalised_lines(F.coalesce(F.col(text_column), F.lit(""))), pattern, F.lit(0))
+    numbers = F.transform(found, lambda s: known[_words(s)])
 
     signs = F.concat(F.lit("<"), F.array_join(F.col("sentence_ids").cast("array<string>"), "><"), F.lit(">"))
     ordered = sorted(rules, key=lambda rule: -len(rule[1]))

@@ -209,6 +209,41 @@ def test_licences(spark):
     assert {r["text"]: r["licenses"] for r in found.collect()} == texts
 
 
+def test_licences_in_wrapped_notices(spark):
+    mit = """MIT License
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM."""
+    gpl = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+    apache = """# Copyright Example Authors
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law, software is distributed as it is."""
+    wanted = {
+        mit: ([6, 7], ["MIT"]), gpl: ([9, 10], ["GPL-3.0-or-later"]), apache: ([2, 3], ["Apache-2.0"]), gpl.replace("\n", "\r\n"): ([9, 10], ["GPL-3.0-or-later"]),
+        "This file is not\nlicensed under the MIT License.": ([], []), "Licensed under the MIT License\nexcept for the images.": ([], []), "All rights. Reserved.": ([], []),
+    }
+    found = license_scan(spark.createDataFrame([(t,) for t in wanted], "text string"))
+    assert {r["text"]: (r["sentence_ids"], r["licenses"]) for r in found.collect()} == wanted
+
+
 def _labelled(spark):
     """Good texts are prose; bad ones are lists of single words between bars."""
     rows = [(k, _text(k, 60) if k % 2 else " | ".join(_text(k, 60).split()), k % 2) for k in range(200)]
