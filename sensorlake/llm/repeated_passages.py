@@ -10,7 +10,9 @@ from one document never depends on what went from another.
 2. Windows of other anchors travel as pieces of text to the shard of their
    anchor, which so receives every copy of each of them. Equal pieces of a block
    of documents travel once, so a passage that very many documents hold is no
-   more work for a shard than there are blocks.
+   more work for a shard than there are blocks. Where the different pieces of one
+   anchor are too many for a shard, each of their windows travels alone, to a
+   shard drawn from its own hash.
 3. Each shard sorts the suffixes of its pieces. Suffixes with a common prefix of
    ``LENGTH`` bytes are neighbours then; the least document id of each such run
    goes back to the blocks, where it decides what is removed.
@@ -72,6 +74,33 @@ def _place(anchors: np.ndarray, shards: int) -> np.ndarray:
     return (((mixed >> np.uint64(32)) * np.uint64(shards)) & np.uint64(0xFFFFFFFF00000000)) | (mixed & np.uint64(0xFFFFFFFF))
 
 
+def _among(places: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which places occur in ``known``, which is sorted."""
+    return known[np.minimum(np.searchsorted(known, places), len(known) - 1)] == places if len(known) else np.zeros(len(places), bool)
+
+
+def _sent_runs(data: np.ndarray, offsets: np.ndarray, length: int, shards: int, split: np.ndarray, whole: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs as shards receive them: (place, start of the first window, windows, hash of the run's bytes).
+
+    Under the places ``split`` every window is a run with a place of its own. The
+    other runs are all there, or those under the places ``whole``.
+    """
+    up, _ = powers(_STEP + length)
+    for anchors, starts, windows, keys in _anchored_runs(data, offsets, length):
+        places = _place(anchors, shards)
+        alone = _among(places, split)
+        chosen = ~alone if whole is None else _among(places, whole)
+        yield places[chosen], starts[chosen], windows[chosen], keys[chosen]
+        if alone.any():
+            n = windows[alone]
+            starts = np.repeat(starts[alone] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+            total = np.zeros(len(starts), np.uint64)
+            for k in range(length):
+                total += _VALUES[data[starts + k]] * up[k]
+            keys = mix(total)
+            yield _place(keys, shards), starts, np.ones(len(starts), np.int64), keys
+
+
 def _block(table: pa.Table, text: str, order: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(table[text].combine_chunks() if table.num_rows else pa.array([], pa.string()))
     return data[offsets[0] : offsets[-1]], offsets - offsets[0], table[order].fill_null(_LAST).to_numpy()
@@ -86,60 +115,74 @@ def _by_shard(places: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def _submitted(table: pa.Table, text: str, order: str, length: int, shards: int) -> pa.Table:
-    """The anchors of a block for each shard, and whether they already occur in two of its documents."""
+    """The anchors of a block for each shard, whether they already occur in two of its documents, and the size of their different pieces.
+
+    A size is given as the power of two above it.
+    """
     data, offsets, ids = _block(table, text, order)
-    found = [(_place(a, shards), ids[np.searchsorted(offsets, s, "right") - 1]) for a, s, _, _ in _anchored_runs(data, offsets, length)]
+    found = [(_place(a, shards), ids[np.searchsorted(offsets, s, "right") - 1], n + length - 1, k) for a, s, n, k in _anchored_runs(data, offsets, length)]
     rows = []
     if found:
-        places, owners = (np.concatenate(x) for x in zip(*found, strict=True))
-        by = np.argsort(places)
-        places, owners = places[by], owners[by]
+        places, owners, sizes, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+        by = np.lexsort((keys, places))
+        places, owners, keys = places[by], owners[by], keys[by]
         first = np.flatnonzero(np.append(True, places[1:] != places[:-1])) if len(places) else np.zeros(0, np.int64)
         if len(first):
             several = np.minimum.reduceat(owners, first) < np.maximum.reduceat(owners, first)
+            new = np.append(True, (places[1:] != places[:-1]) | (keys[1:] != keys[:-1]))
+            powers_of_two = np.frexp(np.add.reduceat(sizes[by] * new, first))[1].astype(np.uint8)
             places = places[first]
-            rows = [(shard, places[at].astype(np.uint32).tobytes(), np.packbits(several[at]).tobytes()) for shard, at in _by_shard(places)]
+            rows = [(shard, places[at].astype(np.uint32).tobytes(), np.packbits(several[at]).tobytes(), powers_of_two[at].tobytes()) for shard, at in _by_shard(places)]
     block = table["block"][0].as_py()
-    return pa.table({"shard": pa.array([r[0] for r in rows], pa.int64()), "block": pa.array([block] * len(rows), pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary()), "several": pa.array([r[2] for r in rows], pa.binary())})
+    names = ("anchors", "several", "sizes")
+    return pa.table({"shard": pa.array([r[0] for r in rows], pa.int64()), "block": pa.array([block] * len(rows), pa.int64())} | {n: pa.array([r[k] for r in rows], pa.binary()) for k, n in enumerate(names, 1)})
+
 
+def _repeated(table: pa.Table, most: int) -> pa.Table:
+    """Of the anchors each block sent to a shard, those that occur in more than one document.
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Of the anchors each block sent to a shard, those that occur in more than one document."""
+    Those whose pieces may have more than ``most`` bytes in all are in ``split``, not in ``anchors``.
+    """
     sent = [np.frombuffer(x, np.uint32) for x in table["anchors"].to_pylist()]
     several = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=len(s)) for x, s in zip(table["several"].to_pylist(), sent, strict=True)])
+    pieces = np.exp2(np.concatenate([np.frombuffer(x, np.uint8) for x in table["sizes"].to_pylist()]).astype(np.float64))
     every = np.concatenate(sent)
     by = np.argsort(every, kind="stable")
     first = np.flatnonzero(np.append(True, every[by][1:] != every[by][:-1]))
     sizes = np.diff(np.append(first, len(every)))
-    repeats = np.empty(len(every), bool)
+    repeats, large = np.empty(len(every), bool), np.empty(len(every), bool)
     repeats[by] = np.repeat((sizes > 1) | (np.maximum.reduceat(several[by], first) > 0), sizes)
-    kept = [s[r].tobytes() for s, r in zip(sent, np.split(repeats, np.cumsum([len(s) for s in sent])[:-1]), strict=True)]
-    return pa.table({"shard": table["shard"], "block": table["block"], "anchors": pa.array(kept, pa.binary())})
+    large[by] = np.repeat(np.add.reduceat(pieces[by], first) > most, sizes)
+    cuts = np.cumsum([len(s) for s in sent])[:-1]
+    kept, split = (pa.array([s[r].tobytes() for s, r in zip(sent, np.split(chosen, cuts), strict=True)], pa.binary()) for chosen in (repeats & ~large, repeats & large))
+    return pa.table({"shard": table["shard"], "block": table["block"], "anchors": kept, "split": split})
 
 
 def _pieces(texts: pa.Table, repeated: pa.Table, text: str, order: str, length: int, shards: int) -> pa.Table:
-    """The different pieces of a block under repeated anchors, each with the least id that holds it, by shard."""
+    """The different pieces of a block under repeated anchors, each with the least id that holds it, by shard.
+
+    The first row names the places whose windows travel alone.
+    """
     data, offsets, ids = _block(texts, text, order)
-    known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(a, np.uint32) | np.uint64(s << 32) for s, a in zip(repeated["shard"].to_pylist(), repeated["anchors"].to_pylist(), strict=True))]))
+    known, split = (
+        np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(a, np.uint32) | np.uint64(s << 32) for s, a in zip(repeated["shard"].to_pylist(), repeated[c].to_pylist(), strict=True))]))
+        for c in ("anchors", "split")
+    )
     found = []
-    for anchors, starts, windows, keys in _anchored_runs(data, offsets, length) if len(known) else ():
-        places = _place(anchors, shards)
-        at = np.minimum(np.searchsorted(known, places), len(known) - 1)
-        chosen = known[at] == places
-        found.append((places[chosen], starts[chosen], windows[chosen], keys[chosen], ids[np.searchsorted(offsets, starts[chosen], "right") - 1]))
+    for places, starts, windows, keys in _sent_runs(data, offsets, length, shards, split, known) if len(known) + len(split) else ():
+        found.append((places, starts, windows, keys, ids[np.searchsorted(offsets, starts, "right") - 1]))
     rows = []
     if found and sum(len(f[0]) for f in found):
         places, starts, windows, keys, owners = (np.concatenate(x) for x in zip(*found, strict=True))
         by = np.lexsort((owners, keys, places >> np.uint64(32)))
         first = by[np.append(True, keys[by][1:] != keys[by][:-1])]
-        places, sizes = places[first], windows[first] + length - 1
-        ends = np.cumsum(sizes)
-        content = data[np.arange(ends[-1]) + np.repeat(starts[first] - ends + sizes, sizes)]
+        places, starts, sizes, keys, owners = places[first], starts[first], windows[first] + length - 1, keys[first], owners[first]
         for shard, at in _by_shard(places):
-            a, b = ends[at.start] - sizes[at.start], ends[at.stop - 1]
-            rows.append((shard, keys[first][at].tobytes(), sizes[at].tobytes(), owners[first][at].tobytes(), content[a:b].tobytes()))
+            ends = np.cumsum(sizes[at])
+            content = data[np.arange(ends[-1]) + np.repeat(starts[at] - ends + sizes[at], sizes[at])]
+            rows.append((shard, keys[at].tobytes(), sizes[at].tobytes(), owners[at].tobytes(), content.tobytes(), b"" if rows else split.tobytes()))
     block = texts["block"][0].as_py() if texts.num_rows else 0
-    names = ("shard", "keys", "sizes", "owners", "content")
+    names = ("shard", "keys", "sizes", "owners", "content", "split")
     return pa.table({"block": pa.array([block] * len(rows), pa.int64())} | {n: pa.array([r[k] for r in rows], pa.binary() if k else pa.int64()) for k, n in enumerate(names)})
 
 
@@ -179,17 +222,18 @@ def _least_owners(table: pa.Table, length: int) -> pa.Table:
         n = windows[own]
         place = np.repeat(begins[own] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
         found.append((n.tobytes(), holder[place].tobytes()))
-    return pa.table({"block": table["block"], "keys": table["keys"], "windows": pa.array([f[0] for f in found], pa.binary()), "owners": pa.array([f[1] for f in found], pa.binary())})
+    return pa.table({"block": table["block"], "keys": table["keys"], "windows": pa.array([f[0] for f in found], pa.binary()), "owners": pa.array([f[1] for f in found], pa.binary()), "split": table["split"]})
 
 
-def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, names: list[str]) -> pa.Table:
+def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, shards: int, names: list[str]) -> pa.Table:
     """The rows of a block with what is left of their texts."""
     data, offsets, ids = _block(texts, text, order)
     keys, windows, owners = (np.concatenate([np.zeros(0, t), *(np.frombuffer(x, t) for x in found[c].to_pylist())]) for c, t in (("keys", np.uint64), ("windows", np.int64), ("owners", np.int64)))
+    split = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in found["split"].to_pylist())]))
     by = np.argsort(keys)
     keys, begins = keys[by], (np.cumsum(windows) - windows)[by]
     change = np.zeros(len(data) + 1, np.int32)
-    for _, starts, n, own in _anchored_runs(data, offsets, length) if len(keys) else ():
+    for _, starts, n, own in _sent_runs(data, offsets, length, shards, split) if len(keys) else ():
         at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
         chosen = keys[at] == own
         starts, n, at = starts[chosen], n[chosen], at[chosen]
@@ -228,16 +272,18 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     texts = written_in_blocks(docs.withColumn("block", F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).cast("long")), "texts", blocks)
 
     anchors = texts.select(id_column, text_column, "block").groupBy("block").applyInArrow(
-        lambda t: _submitted(t, text_column, id_column, length, blocks), "shard bigint, block bigint, anchors binary, several binary"
+        lambda t: _submitted(t, text_column, id_column, length, blocks), "shard bigint, block bigint, anchors binary, several binary, sizes binary"
     )
-    repeated = anchors.groupBy("shard").applyInArrow(_repeated, "shard bigint, block bigint, anchors binary").where("octet_length(anchors) > 0")
+    repeated = anchors.groupBy("shard").applyInArrow(
+        lambda t: _repeated(t, block_bytes // 8), "shard bigint, block bigint, anchors binary, split binary"
+    ).where("octet_length(anchors) + octet_length(split) > 0")
     pieces = texts.select(id_column, text_column, "block").groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
-        lambda t, r: _pieces(t, r, text_column, id_column, length, blocks), "block bigint, shard bigint, keys binary, sizes binary, owners binary, content binary"
+        lambda t, r: _pieces(t, r, text_column, id_column, length, blocks), "block bigint, shard bigint, keys binary, sizes binary, owners binary, content binary, split binary"
     )
-    owners = pieces.groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary")
+    owners = pieces.groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary, split binary")
     longs = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     return texts.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(
-        lambda t, f: _cut(t, f, text_column, id_column, length, names), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])
+        lambda t, f: _cut(t, f, text_column, id_column, length, blocks, names), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])
     )
 
 

@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
-from sensorlake.llm import markov_model
+from sensorlake.llm import markov_model, repeated_passages
 from sensorlake.llm.boosted_trees import fit_trees
 from sensorlake.llm.byte_pair_encoding import decode_tokens, encode_texts
 from sensorlake.llm.decontamination import benchmark_passages
@@ -122,6 +123,21 @@ def test_repeated_passages(docs, rows, empty):
     assert cut_repeated_passages(empty).count() == 0
 
 
+def test_pieces_of_a_common_line_are_dealt_to_all_shards():
+    """A line of 30 bytes with other text around it in each document would fill the shard of its anchor."""
+    pick = random.Random(5)
+    around = lambda: "".join(pick.choice("abcdefgh") for _ in range(40))
+    texts = pa.table({"block": [0] * 500, "id": range(500), "text": [f"{around()} Read the whole story here: {around()}" for _ in range(500)]})
+    sent = repeated_passages._submitted(texts, "text", "id", 50, 16)
+    largest = {}
+    for most in (1 << 30, 2_000):
+        shards = [repeated_passages._repeated(sent.slice(k, 1), most) for k in range(sent.num_rows)]
+        pieces = repeated_passages._pieces(texts, pa.concat_tables(shards), "text", "id", 50, 16)
+        sizes = [len(c) for c in pieces["content"].to_pylist()]
+        largest[most] = max(sizes) / sum(sizes)
+    assert largest[2_000] < 0.1 < largest[1 << 30]
+
+
 def test_suffix_array_with_queues_on_disk():
     pick = random.Random(3)
     for memory in (64, 1 << 20):
