@@ -8,8 +8,11 @@ it finds is mapped back to the words and bytes of the original.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
+from typing import BinaryIO
 
 import ahocorasick
 import numpy as np
@@ -26,10 +29,12 @@ PART_BYTES = 256 << 10
 _WORD = [48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)]
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if _WORD[b] else 32 for b in range(256))
 SPAN = StructType([StructField("begin", LongType()), StructField("end", LongType())])
+_SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
+_FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
 FOUND = [StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())), StructField("spans", ArrayType(SPAN))]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton:
     found: dict[str, tuple[int, set[str]]] = {}
     for item, text in items:
@@ -92,6 +97,47 @@ def _scan(text: str | None, before: dict | None, automaton: ahocorasick.Automato
     return {"n_words": len(words), "n_hit": sum(b - a for a, b in hits), "items": sorted(items), "spans": spans}
 
 
+def _kept(batches: Iterable[pa.RecordBatch]) -> BinaryIO:
+    """Batches in a temporary file of the task."""
+    file, writer = tempfile.TemporaryFile(), None
+    for batch in batches:
+        writer = writer or pa.ipc.new_stream(file, batch.schema)
+        writer.write_batch(batch)
+    if writer:
+        writer.close()
+    return file
+
+
+def _read(file: BinaryIO) -> Iterator[pa.RecordBatch]:
+    if file.seek(0, 2):
+        file.seek(0)
+        yield from pa.ipc.open_stream(file)
+
+
+def _one_part(
+    batches: Iterable[pa.RecordBatch], before: Iterable[pa.RecordBatch | None], text_column: str, items: tuple[tuple[str, str], ...], window: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each batch with what this part of the benchmark and those before it found."""
+    automaton = _automaton(items, window)
+    for batch, earlier in zip(batches, before, strict=False):
+        rows = zip(batch[text_column], earlier["found"] if earlier else repeat(None), strict=False)
+        found = [_scan(t.as_py(), e and e.as_py(), automaton) for t, e in rows]
+        yield batch, pa.RecordBatch.from_arrays([pa.array(found, _FOUND)], ["found"])
+
+
+def _all_parts(batches: Iterator[pa.RecordBatch], text_column: str, parts: list[tuple[tuple[str, str], ...]], window: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each batch with what the whole benchmark found; the automaton of a part goes before the next one is made."""
+    rows, before = small_batches(batches, text_column), repeat(None)
+    if len(parts) > 1:
+        stored = _kept(rows)
+        for items in parts[:-1]:
+            _automaton.cache_clear()
+            before = _read(_kept(found for _, found in _one_part(_read(stored), before, text_column, items, window)))
+        _automaton.cache_clear()
+        rows = _read(stored)
+    yield from _one_part(rows, before, text_column, parts[-1] if parts else (), window)
+
+
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW, part_bytes: int = PART_BYTES
 ) -> DataFrame:
@@ -101,29 +147,18 @@ def benchmark_passages(
     An item of fewer words than ``window`` is one window; one without words is
     none. Null texts have no words, items without id or text are left out. Every
     row stays; a column named ``found`` is replaced. A benchmark beyond
-    ``part_bytes`` of text is handled in parts, one pass over the texts for each,
-    so an automaton never outgrows a task.
+    ``part_bytes`` of text is handled in parts: each task keeps its rows in a
+    temporary file and reads them once for each part, with one automaton in
+    memory at a time. The benchmark's plain text reaches every task.
     """
-    kinds = StructType(FOUND)
     docs = docs.drop("found")
+    parts = list(_parts(benchmark, item_column, item_text, part_bytes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _all_parts(batches, text_column, parts, window):
+            yield pa.RecordBatch.from_arrays([*batch.columns, found["found"]], [*batch.schema.names, "found"])
 
-    def passed(df: DataFrame, items: tuple[tuple[str, str], ...]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _automaton(items, window)
-            for batch in small_batches(batches, text_column):
-                earlier = batch["found"] if "found" in batch.schema.names else [None] * batch.num_rows
-                found = [_scan(t.as_py(), e and e.as_py(), automaton) for t, e in zip(batch[text_column], earlier, strict=True)]
-                names = [n for n in batch.schema.names if n != "found"]
-                span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
-                kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(span))])
-                yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(found, kind)], [*names, "found"])
-
-        return df.mapInArrow(run, StructType([*docs.schema.fields, StructField("found", kinds)]))
-
-    result = None
-    for items in _parts(benchmark, item_column, item_text, part_bytes):
-        result = passed(docs if result is None else result, items)
-    return passed(docs, ()) if result is None else result
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("found", StructType(FOUND))]))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

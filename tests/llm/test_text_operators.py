@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
-from sensorlake.llm import markov_model, repeated_passages
+from sensorlake.llm import decontamination, markov_model, repeated_passages
 from sensorlake.llm.boosted_trees import fit_trees
 from sensorlake.llm.byte_pair_encoding import decode_tokens, encode_texts
 from sensorlake.llm.decontamination import benchmark_passages
@@ -173,6 +173,38 @@ def test_benchmark_passages(spark, docs, rows, empty):
     assert benchmark_passages(docs, benchmark.limit(0)).where("found.n_hit > 0").count() == 0
 
 
+def test_one_automaton_at_a_time(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame([(str(k), _text(k, 30)) for k in range(6)], "item_id string, text string")
+    plan = benchmark_passages(docs, benchmark, part_bytes=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+    plain = decontamination.ahocorasick.Automaton
+
+    class Automaton:
+        alive = most = 0
+
+        def __init__(self):
+            self.plain = plain()
+            Automaton.alive += 1
+            Automaton.most = max(Automaton.most, Automaton.alive)
+
+        def __getattr__(self, name):
+            return getattr(self.plain, name)
+
+        def __len__(self):
+            return len(self.plain)
+
+        def __del__(self):
+            Automaton.alive -= 1
+
+    monkeypatch.setattr(decontamination.ahocorasick, "Automaton", Automaton)
+    batches = [pa.record_batch({"text": [_text(k, 30)]}) for k in range(6)]
+    parts = [((str(k), _text(k, 30)),) for k in range(6)]
+    found = [f["found"][0].as_py()["items"] for _, f in decontamination._all_parts(iter(batches), "text", parts, 10)]
+    decontamination._automaton.cache_clear()
+    assert found == [[str(k)] for k in range(6)] and Automaton.most == 1
+
+
 def test_encoding_equals_the_library(docs, rows, empty):
     from tokenizers import Tokenizer
 
