@@ -49,36 +49,33 @@ def to_json_records(df: DataFrame) -> DataFrame:
     return flat.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in flat.columns]), options).alias("json"))
 
 
-# Parsing against this schema fills the corrupt-record field exactly when the
-# text is not one JSON object (broken, an array or a scalar); empty text gives null.
-OBJECT_PROBE_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+# Name of the field that marks the end of a payload while it is parsed; no sender uses it.
+END_MARK = "_end_of_payload"
+JSON_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 
-def holds_one_object(text: Column) -> Column:
-    """False for text that goes on after a JSON object, which Spark's JSON reader would ignore.
+def with_json_object(df: DataFrame, text: str, schema: T.StructType | T.MapType, name: str) -> DataFrame:
+    """Add ``name``: the JSON object in column ``text`` parsed with ``schema``; null for any other text.
 
-    Such text ends in something else than a brace, or has an object that follows
-    another; as the content of an array, the latter is not one element.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(OBJECT_PROBE_SCHEMA))
-    return (
-        F.when(~F.rlike(text, F.lit(r"\}\s*$")), F.lit(False))
-        .when(F.rlike(text, F.lit(r"\}[\s,]*\{")), F.coalesce(F.size(elements) == 1, F.lit(False)))
-        .otherwise(F.lit(True))
-    )
-
-
-def with_json_struct(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
-    """Add ``name``: the JSON text in column ``text`` parsed with ``schema``, decoded once per row.
+    Spark's JSON reader ignores whatever follows an object. So the text is parsed
+    as the first element of an array that an object with :data:`END_MARK` ends:
+    only text that is one whole object gives exactly these two elements.
 
     The parse sits in a generator (``inline`` of a one-element array). The
     optimizer neither splits a generator into one parse per used field nor moves
     filters on its output below it, so every payload is decoded exactly once.
     """
-    parsed = F.from_json(F.when(holds_one_object(F.col(text)), F.col(text)), schema)
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-
-
-def json_object_flag(probe: Column) -> Column:
-    """True when a parse against :data:`OBJECT_PROBE_SCHEMA` saw one JSON object."""
-    return probe.isNotNull() & probe.getField("_corrupt_record").isNull()
+    if isinstance(schema, T.StructType):
+        element = T.StructType([*schema.fields, T.StructField(END_MARK, T.IntegerType())])
+    else:
+        element = schema
+    marked = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{END_MARK}":1}}]'))
+    parsed = df.select("*", F.inline(F.array(F.struct(F.from_json(marked, T.ArrayType(element)).alias("_elements")))))
+    first, last = F.get("_elements", F.lit(0)), F.get("_elements", F.lit(1))
+    whole = (F.size("_elements") == 2) & first[END_MARK].isNull() & last[END_MARK].isNotNull()
+    return parsed.withColumn(name, F.when(whole, first)).drop("_elements")
+
+
+def json_kind(text: Column, field: str) -> Column:
+    """The JSON type of a top-level field: ``STRING``, ``BOOLEAN``, ``BIGINT``, ``OBJECT<...>`` and so on."""
+    return F.schema_of_variant(F.from_json(text, JSON_FIELDS)[field])

@@ -17,7 +17,7 @@ from sensorlake.config import (
     PLAUSIBLE_MIN,
     SensorRule,
 )
-from sensorlake.functions.json import OBJECT_PROBE_SCHEMA, json_object_flag, with_json_struct
+from sensorlake.functions.json import json_kind, with_json_object
 from sensorlake.functions.time import (
     event_time_from_millis,
     utc_date,
@@ -34,6 +34,12 @@ def payload_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def decode_payloads(messages: DataFrame, payload: str = "value", carry: Sequence[str] = MESSAGE_CARRY) -> DataFrame:
+    """The columns ``carry``, the text ``_payload`` and ``_reading``, its fields as a struct (null unless it is one object)."""
+    texts = messages.select(*[F.col(f"`{c}`") for c in carry], payload_text(payload).alias("_payload"))
+    return with_json_object(texts, "_payload", READING_SCHEMA, "_reading")
+
+
 def parse_readings(
     messages: DataFrame,
     payload: str = "value",
@@ -48,36 +54,33 @@ def parse_readings(
     are copied from the message; ``keep_text`` also keeps the payload text as
     ``_payload``. Each payload is decoded once, however many fields are used.
     """
-    kept = [F.col(f"`{c}`") for c in carry]
-    texts = messages.select(*kept, payload_text(payload).alias("_payload"))
-    decoded = with_json_struct(texts, "_payload", READING_SCHEMA, "_reading")
-    fields = [F.col(f"_reading.{c}").alias(c) for c in READING_COLUMNS]
-    fields[READING_COLUMNS.index("value")] = strict_number(F.col("_reading.value"), F.col("_payload")).alias("value")
-    for name in ("sensor", "unit", "source"):
-        fields[READING_COLUMNS.index(name)] = strict_text(name, F.col("_payload")).alias(name)
-    return decoded.select(*kept, *fields, *([F.col("_payload")] if keep_text else []))
+    fields = {c: F.col(f"_reading.{c}") for c in READING_COLUMNS}
+    fields |= {"value": strict_number("value")} | {c: strict_text(c) for c in ("sensor", "unit", "source")}
+    kept = [F.col(f"`{c}`") for c in (*carry, *(["_payload"] if keep_text else []))]
+    return decode_payloads(messages, payload, carry).select(*kept[: len(carry)], *[c.alias(n) for n, c in fields.items()], *kept[len(carry) :])
 
 
-# A quoted "NaN" or "Infinity" is text, not a number, even though Spark's JSON reader accepts it.
-_QUOTED_SPECIAL_VALUE = r'"value"\s*:\s*"[+-]?(NaN|Infinity|INF)"'
+def strict_number(name: str) -> Column:
+    """The parsed number ``name``, or null when it was text: Spark also reads a quoted NaN or Infinity as a number."""
+    value = F.col(f"_reading.{name}")
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(special, F.when(json_kind(F.col("_payload"), name) != "STRING", value)).otherwise(value)
 
 
-def strict_number(value: Column, text: Column) -> Column:
-    """The parsed ``value``, or null when it came from a quoted NaN/Infinity string."""
-    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(special & F.regexp_like(text, F.lit(_QUOTED_SPECIAL_VALUE)), F.lit(None)).otherwise(value)
+# How JSON values that are no text look once Spark's JSON reader has turned them into text.
+_OTHER_VALUE = r"^(true|false|[\[{].*|-?[0-9.]+([eE][-+]?[0-9]+)?|[-+]?(NaN|INF|Infinity))$"
 
 
-def strict_text(name: str, text: Column) -> Column:
-    """The parsed text field ``name``, or null when it came from another JSON type.
+def strict_text(name: str) -> Column:
+    """The parsed text ``name``, or null when it came from another JSON type; a number may name a sensor.
 
-    Spark's JSON reader turns such values into text. Only a number as the sensor
-    is kept that way. The payload is searched only where the text looks like one.
+    The type is looked up only where the text looks like a value of another type. A
+    condition joined with ``&`` instead would have Spark parse every payload again.
     """
     value = F.col(f"_reading.{name}")
-    other = r"[tf\[{]" if name == "sensor" else r"[-0-9tf\[{]"
-    suspect = F.rlike(value, F.lit(r"^(true$|false$|-?[0-9]|[\[{])"))
-    return F.when(suspect & F.rlike(text, F.lit(rf'"{name}"\s*:\s*{other}')), F.lit(None)).otherwise(value)
+    kind = json_kind(F.col("_payload"), name)
+    fits = ~F.rlike(kind, F.lit("^(BOOLEAN|ARRAY|OBJECT)")) if name == "sensor" else kind == "STRING"
+    return F.when(F.rlike(value, F.lit(_OTHER_VALUE)), F.when(fits, value)).otherwise(value)
 
 
 def plausible(value: Column, lo: Column | float, hi: Column | float) -> Column:
@@ -225,10 +228,9 @@ def drop_reason(is_object: Column, value: Column) -> Column:
 
 def dropped_messages(messages: DataFrame) -> DataFrame:
     """Count the messages the ingest drops, by reason: ``[reason, n]``."""
-    parsed = parse_readings(messages, carry=(), keep_text=True).select("value", "_payload")
-    probed = with_json_struct(parsed, "_payload", OBJECT_PROBE_SCHEMA, "_probe")
+    decoded = decode_payloads(messages, carry=())
     return (
-        probed.select(drop_reason(json_object_flag(F.col("_probe")), F.col("value")).alias("reason"))
+        decoded.select(drop_reason(F.col("_reading").isNotNull(), strict_number("value")).alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n"))

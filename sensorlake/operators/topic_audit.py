@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sensorlake.functions.json import with_json_struct
+from sensorlake.functions.json import JSON_FIELDS, with_json_object
 from sensorlake.operators.faults import SERIES, interval_seconds
 from sensorlake.operators.readings import PARSED_READINGS_SQL, parse_readings, payload_text
 from sensorlake.schemas import READING_COLUMNS
@@ -53,7 +52,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     messages, first_seen, last_seen]``; ``known`` marks the fields of a reading.
     """
     texts = messages.select(F.col("timestamp").alias("seen"), payload_text().alias("payload"))
-    fields = with_json_struct(texts, "payload", T.MapType(T.StringType(), T.VariantType()), "fields")
+    fields = with_json_object(texts, "payload", JSON_FIELDS, "fields")
     names = F.map_keys("fields")
     first = F.filter(F.map_entries("fields"), lambda entry, k: F.array_position(names, entry["key"]) == k + 1)
     found = fields.select("seen", F.explode(first).alias("entry"))

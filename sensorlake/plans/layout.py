@@ -23,7 +23,8 @@ from sensorlake.operators.readings import CURATED_READINGS_SQL
 from sensorlake.operators.windows import window_stats_nested
 from sensorlake.schemas import CURATED_COLUMNS, CURATED_ZONE_SCHEMA
 from sensorlake.session import session_conf, written
-from sensorlake.sinks.zones import PARQUET_WRITE_CONF
+from sensorlake.sinks.zones import PARQUET_WRITE_CONF, foldered_sensors
+from sensorlake.sources.lake import named_sensors
 
 DOMAIN = "iot"
 USE_CASE = "sensor_averages"
@@ -68,7 +69,7 @@ def _date_parts(ts: str, names: list[str]) -> dict:
 def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str = WINDOW_SIZE) -> None:
     """Append curated readings, decoded once, to all three zones under the documented layout."""
     readings = written(readings.select(*CURATED_COLUMNS), "decoded_readings")
-    curated = readings.withColumns(
+    curated = foldered_sensors(readings).withColumns(
         {"domain": F.lit(DOMAIN), "sensor_type": F.col("sensor"), **_date_parts("event_time", ["year", "month", "day"])}
     ).drop("sensor")
     with session_conf(readings.sparkSession, PARQUET_WRITE_CONF):
@@ -83,7 +84,7 @@ def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str
     raw = readings.select(*CURATED_COLUMNS).withColumn("ingest_time", F.current_timestamp())
     raw = raw.withColumns(_date_parts("ingest_time", ["year", "month", "day", "hour"]))
     raw.write.mode("append").partitionBy("year", "month", "day", "hour").json(lake.raw)
-    stats = window_stats_nested(readings, window_size).withColumns(
+    stats = foldered_sensors(window_stats_nested(readings, window_size)).withColumns(
         {
             "use_case": F.lit(USE_CASE),
             "sensor_type": F.col("sensor"),
@@ -97,7 +98,8 @@ def write_documented(readings: DataFrame, lake: DocumentedLake, window_size: str
 
 def read_documented_curated(spark: SparkSession, lake: DocumentedLake) -> DataFrame:
     """The documented curated zone with its directory keys as columns."""
-    return spark.read.schema(DOCUMENTED_CURATED_SCHEMA).parquet(lake.curated).select(*DOCUMENTED_CURATED_COLUMNS)
+    zone = spark.read.schema(DOCUMENTED_CURATED_SCHEMA).parquet(lake.curated)
+    return named_sensors(zone, "sensor_type").select(*DOCUMENTED_CURATED_COLUMNS)
 
 
 # DuckDB oracle: the documented curated zone written from the table sensor_messages.

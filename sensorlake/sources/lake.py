@@ -57,9 +57,9 @@ class Lake:
         return f"{self.root}/archive"
 
 
-def named_sensors(zone: DataFrame) -> DataFrame:
+def named_sensors(zone: DataFrame, column: str = "sensor") -> DataFrame:
     """Sensor names as they were sent; conditions on them still select directories."""
-    return zone.withColumn("sensor", F.when(F.col("sensor") == F.lit(EMPTY_SENSOR_FOLDER), F.lit("")).otherwise(F.col("sensor")))
+    return zone.withColumn(column, F.when(F.col(column) == F.lit(EMPTY_SENSOR_FOLDER), F.lit("")).otherwise(F.col(column)))
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -141,6 +141,13 @@ def test_rebuild_and_compact(spark, lake):
     assert before.keys() == after.keys() and all(after[k] <= before[k] for k in before)
 
 
+def test_documented_layout_keeps_empty_sensor_names(spark):
+    target = layout.DocumentedLake(new_run_dir(spark, "test-documented"))
+    rows = spark.createDataFrame([(b'{"sensor":"","value":1}',), (b'{"value":1}',), (b'{"sensor":"a","value":1}',)], "value binary")
+    layout.write_documented(curated_readings(rows), target)
+    assert {r["sensor_type"] for r in layout.read_documented_curated(spark, target).collect()} == {"", None, "a"}
+
+
 def test_documented_layout(spark, odd):
     target = layout.DocumentedLake(new_run_dir(spark, "test-documented"))
     layout.write_documented(curated_readings(read_messages(spark, odd)), target)

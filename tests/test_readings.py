@@ -197,12 +197,15 @@ def test_only_one_object_and_text_in_text_fields(spark):
     payloads = [
         '{"sensor":"a","value":1} xyz', '{"sensor":"a","value":1}{"sensor":"b","value":2}', '{"sensor":"a","value":1},{"sensor":"b"}',
         '{"sensor":true,"value":1,"unit":{"x":1},"source":[1]}', '{"sensor":7,"value":1,"unit":7,"source":"true"}',
-        '{"sensor":"}{","value":1,"more":[{"a":1},{"b":2}]} \n',
+        '{"sensor":"}{","value":1,"more":[{"a":1},{"b":2}]} \n', '{"sensor":"a","value":1}}', '{"sensor":"a","value":1} xyz}',
+        '{"sensor":"a","value":1}],[{"a":1}', '{"sensor":"a","value":1},', '{"source":"3rd floor","x":{"source":5}}', '{"source":"5","x":{"source":5}}',
+        '{"value":"NaN","unit":"NaN","source":5.5}', "null",
     ]
     rows = parse_readings(spark.createDataFrame([(p.encode(),) for p in payloads], "value binary"), carry=()).collect()
     assert [(r["sensor"], r["value"], r["unit"], r["source"]) for r in rows] == [
         (None, None, None, None), (None, None, None, None), (None, None, None, None),
         (None, 1.0, None, None), ("7", 1.0, None, "true"), ("}{", 1.0, None, None),
+        *[(None, None, None, None)] * 4, (None, None, None, "3rd floor"), (None, None, None, "5"), (None, None, "NaN", None), (None, None, None, None),
     ]
 
 
