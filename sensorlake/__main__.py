@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sensorlake.jobs import analytics, lake, readings, streams, submissions
+from sensorlake.jobs import analytics, history, lake, readings, streams, submissions
 
-_MODULES = (readings, analytics, submissions, lake, streams)
+_MODULES = (readings, analytics, history, submissions, lake, streams)
 
 
 def available_jobs() -> dict:

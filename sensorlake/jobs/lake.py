@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from sensorlake.functions.json import to_json_records
 from sensorlake.operators import lookups
 from sensorlake.operators.duplicates import missing_from_curated as missing_rows
-from sensorlake.operators.readings import curated_readings
-from sensorlake.plans import layout, maintenance, reports, serving
+from sensorlake.operators.readings import curated_readings, parse_readings
+from sensorlake.plans import clustering, layout, maintenance, repair, reports, serving
 from sensorlake.plans.ingest import backfill_lake, consumption_rows
 from sensorlake.plans.ingest import reprocess_with_catalog as reprocess
 from sensorlake.schemas import CURATED_COLUMNS
@@ -187,3 +187,16 @@ def analytics_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, _ = _with_curated_zone(spark, tables_dir, "analytics_reports")
     return reports.run_analytics_reports(spark, lake.curated, f"{lake.root}/reports")
 
+
+
+def repair_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A corrected curated zone in a new place, with known sender mistakes repaired; read back."""
+    parsed = parse_readings(read_messages(spark, tables_dir))
+    return repair.write_repaired(spark, parsed, read_catalog(spark, tables_dir), new_run_dir(spark, "repair_readings"))
+
+
+def cluster_curated_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the curated zone in an order that serves filters on site and on day; report the row groups each one reads."""
+    lake, zone = _with_curated_zone(spark, tables_dir, "cluster_curated_zone")
+    clustering.cluster_zone(zone, f"{lake.root}/curated_clustered")
+    return clustering.clustering_report(spark, f"{lake.root}/curated_clustered")

@@ -120,3 +120,7 @@ FROM (SELECT sensor, source, broker_time, lead(broker_time) OVER (PARTITION BY s
       FROM ({PARSED_READINGS_SQL}) WHERE sensor IS NOT NULL AND source IS NOT NULL)
 WHERE coalesce(following, latest) - broker_time >= INTERVAL 2 HOUR
 """
+
+SILENCE_ALARMS_SQL = f"""
+SELECT sensor, source, silent_from, silent_from + INTERVAL 2 HOUR AS alarm_at FROM ({SILENT_SENSORS_SQL})
+"""

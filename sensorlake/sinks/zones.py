@@ -11,6 +11,8 @@ row groups (the INT96 default has none).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,9 +33,9 @@ def foldered_sensors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sensor", F.when(F.col("sensor") == "", F.lit(EMPTY_SENSOR_FOLDER)).otherwise(F.col("sensor")))
 
 
-def curated_rows(readings: DataFrame) -> DataFrame:
-    """Curated readings with their event date partition columns."""
-    return foldered_sensors(with_event_partitions(readings.select(*CURATED_COLUMNS)).select(*CURATED_FILE_COLUMNS))
+def curated_rows(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Curated readings with their event date partition columns, and the columns ``extra``."""
+    return foldered_sensors(with_event_partitions(readings.select(*CURATED_COLUMNS, *extra)).select(*CURATED_FILE_COLUMNS, *extra))
 
 
 def raw_rows(readings: DataFrame, now=None) -> DataFrame:
@@ -41,9 +43,12 @@ def raw_rows(readings: DataFrame, now=None) -> DataFrame:
     return with_ingest_partitions(readings.select(*CURATED_COLUMNS), now).select(*RAW_FILE_COLUMNS)
 
 
-def write_curated(readings: DataFrame, path: str, balance: bool = True) -> None:
-    """Append readings to the curated zone: Snappy Parquet by sensor/event_year/event_month/event_day."""
-    rows = curated_rows(readings)
+def write_curated(readings: DataFrame, path: str, balance: bool = True, extra: Sequence[str] = ()) -> None:
+    """Append readings to the curated zone: Snappy Parquet by sensor/event_year/event_month/event_day.
+
+    The columns ``extra`` are stored with them.
+    """
+    rows = curated_rows(readings, extra)
     if balance:
         rows = rows.hint("rebalance", *CURATED_PARTITIONS)
     rows = rows.sortWithinPartitions(*CURATED_PARTITIONS, "event_time")
