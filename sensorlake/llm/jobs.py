@@ -20,8 +20,10 @@ from sensorlake.llm.near_duplicates import near_duplicates
 from sensorlake.llm.quality_classifier import KEEP_FROM, fit_quality, held_out, quality_scores
 from sensorlake.llm.repeated_passages import cut_repeated_passages
 from sensorlake.llm.sharding import kd_shards
+from sensorlake.llm.source_divergence import source_divergence
 from sensorlake.llm.tables import read_table
 from sensorlake.llm.url_filters import filter_urls
+from sensorlake.llm.whitening import whitened
 
 #: Rules of the URL report: a host with the start of a path, and what becomes of the pages below it.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -108,3 +110,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near-duplicates each document belongs to; its least id stays."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words each prefers."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    found = whitened(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
