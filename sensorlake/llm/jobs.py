@@ -17,6 +17,8 @@ from sensorlake.llm.language_model import language_scores
 from sensorlake.llm.license_scans import license_scan
 from sensorlake.llm.line_labels import fit_line_labels, line_quality
 from sensorlake.llm.near_duplicates import near_duplicates
+from sensorlake.llm.personal_data import KINDS, fit_personal_data
+from sensorlake.llm.personal_data import personal_data as find_personal_data
 from sensorlake.llm.quality_classifier import KEEP_FROM, fit_quality, held_out, quality_scores
 from sensorlake.llm.repeated_passages import cut_repeated_passages
 from sensorlake.llm.sharding import kd_shards
@@ -121,3 +123,18 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sixteen whitened components of every embedding."""
     found = whitened(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds mail and IP addresses, card and phone numbers; counts are those of the exact rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_personal_data(docs))
+    usual = F.filter("spans", lambda span: ~span["learned"])
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), _sha256(listed(usual)).alias("base_sha256"), listed("spans").alias("spans"))
