@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from sensorlake.llm.tables import free_name
 from sensorlake.llm.words import small_batches
 
 WINDOW = 10
@@ -139,28 +140,29 @@ def _all_parts(batches: Iterator[pa.RecordBatch], text_column: str, parts: list[
 
 
 def benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW, part_bytes: int = PART_BYTES
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW, part_bytes: int = PART_BYTES, found_column: str = "found"
 ) -> DataFrame:
-    """``docs`` with a column ``found``: ``n_words``, ``n_hit`` words inside a benchmark window, the ``items``
+    """``docs`` with a column ``found_column``: ``n_words``, ``n_hit`` words inside a benchmark window, the ``items``
     whose windows occur (as text, sorted) and the byte ``spans`` that they cover in the UTF-8 text.
 
     An item of fewer words than ``window`` is one window; one without words is
     none. Null texts have no words, items without id or text are left out. Every
-    row stays; a column named ``found`` is replaced. A benchmark beyond
+    row stays; a column of that name is replaced. A benchmark beyond
     ``part_bytes`` of text is handled in parts: each task keeps its rows in a
     temporary file and reads them once for each part, with one automaton in
     memory at a time. The benchmark's plain text reaches every task.
     """
-    docs = docs.drop("found")
+    docs = docs.drop(found_column)
     parts = list(_parts(benchmark, item_column, item_text, part_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _all_parts(batches, text_column, parts, window):
-            yield pa.RecordBatch.from_arrays([*batch.columns, found["found"]], [*batch.schema.names, "found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found["found"]], [*batch.schema.names, found_column])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("found", StructType(FOUND))]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(found_column, StructType(FOUND))]))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs(text, ...)`` that hold no benchmark window."""
-    return benchmark_passages(docs, benchmark).where("found.n_hit = 0").select(docs.columns)
+    """The rows of ``docs(text, ...)`` that hold no benchmark window, whatever else their columns are called."""
+    found = free_name(docs, "found")
+    return benchmark_passages(docs, benchmark, found_column=found).where(F.col(found)["n_hit"] == 0).select(docs.columns)

@@ -150,29 +150,14 @@ def _confirmed(members: DataFrame, words: int, threshold: int) -> DataFrame:
     return members.groupBy("root", "part_a", "part_b").applyInArrow(run, "u bigint, v bigint")
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    words: int = SHINGLE_WORDS,
-    threshold: int = THRESHOLD_PERCENT,
-    bands: int = BANDS,
-    band_rows: int = BAND_ROWS,
-    block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the least id it is linked to.
-
-    Links pass on: documents joined by a chain of links share a component. A
-    text of fewer words than a shingle is one shingle. A null, empty or blank
-    text has no shingles and is linked with nothing. Repeated rows stay; equal
-    ids with different texts are judged text by text. A null id is never the
-    least one. An empty table gives no rows; other columns are ignored.
-    """
+def _judged(docs: DataFrame, id_column: str, text_column: str, words: int, threshold: int, bands: int, band_rows: int, block_shingles: int) -> DataFrame:
+    """``[id, text_key, n_shingles, keeper]`` for each document; ``keeper(no_id, id, text_key)`` is the first of its component."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("text"))
     prints = written(_fingerprints(docs, words, bands, band_rows), "fingerprints")
+    keeper = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
     sets = written(
         prints.where("n_shingles > 0").groupBy("set_id").agg(
-            F.min(F.struct("id", "text_key", "bands")).alias("first"), F.min("id").alias("least_id"), F.max("n_shingles").alias("size")
+            F.min(F.struct("id", "text_key", "bands")).alias("first"), F.min(keeper).alias("keeper"), F.max("n_shingles").alias("size")
         ),
         "sets",
     )
@@ -194,15 +179,41 @@ def near_duplicates(
     links = _confirmed(texts.select("root", "part_a", "part_b", "text"), words, threshold)
 
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    classes = sets.select("set_id", "least_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    least = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = classes.join(least, "root").select("set_id", "component_id")
-    return prints.join(classes, "set_id", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    classes = sets.select("set_id", "keeper").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    first = classes.groupBy("root").agg(F.min("keeper").alias("keeper"))
+    classes = classes.drop("keeper").join(first, "root").select("set_id", "keeper")
+    return prints.join(classes, "set_id", "left").select("id", "text_key", "n_shingles", F.coalesce("keeper", keeper).alias("keeper"))
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = SHINGLE_WORDS,
+    threshold: int = THRESHOLD_PERCENT,
+    bands: int = BANDS,
+    band_rows: int = BAND_ROWS,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``, the least id it is linked to.
+
+    Links pass on: documents joined by a chain of links share a component. A
+    text of fewer words than a shingle is one shingle. A null, empty or blank
+    text has no shingles and is linked with nothing. Repeated rows stay; equal
+    ids with different texts are judged text by text. A null id is never the
+    least one. An empty table gives no rows; other columns are ignored.
+    """
+    found = _judged(docs, id_column, text_column, words, threshold, bands, band_rows, block_shingles)
+    return found.select(F.col("id").alias(id_column), "n_shingles", F.col("keeper.id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """The rows of ``docs(doc_id, text, ...)`` that stay: one document of each component, exact repeats once."""
-    found = near_duplicates(docs, threshold=threshold, bands=bands, band_rows=band_rows).where("not (doc_id <=> component_id)").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs(doc_id, text, ...)`` that stay: one document of each component, exact repeats once.
+
+    The one with the least id stays, a null id counting as the largest. Documents
+    of equal id are told apart by their text. Other columns may have any name.
+    """
+    found = _judged(docs, "doc_id", "text", SHINGLE_WORDS, threshold, bands, band_rows, BLOCK_SHINGLES)
+    gone = found.where(~(F.col("id").eqNullSafe(F.col("keeper.id")) & (F.col("text_key") == F.col("keeper.text_key")))).select("id", F.col("text_key")).distinct().alias("gone")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("gone.id")) & (F.xxhash64("docs.text") == F.col("gone.text_key"))
+    return docs.alias("docs").join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])

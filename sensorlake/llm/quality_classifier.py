@@ -40,7 +40,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         bounds = words_by_text(starts, offsets)
         words = np.diff(bounds)
         different = np.array([len(distinct(hashes[a:b])) for a, b in zip(bounds, bounds[1:], strict=False)])
-        pairs = np.array([len(distinct(hashes[a : b - 1] * np.uint64(3) + hashes[a + 1 : b])) for a, b in zip(bounds, bounds[1:], strict=False)])
+        pairs = np.array([len(distinct(hashes[a : max(a, b - 1)] * np.uint64(3) + hashes[a + 1 : b])) for a, b in zip(bounds, bounds[1:], strict=False)])
         lines = kinds[:, KINDS.index("\n")] + 1
         parts.append(
             np.column_stack(

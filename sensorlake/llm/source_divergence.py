@@ -25,7 +25,7 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 DIGEST_BITS = 64
 BLOCK_BYTES = 16 << 20
-SLICE_ROWS = 2_000_000
+SLICE_ROWS = 50_000
 BLOCK_CELLS = 1 << 22
 
 GROUP = ["lang", "source"]

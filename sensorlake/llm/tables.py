@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import new_run_dir, table_path, written
 
-__all__ = ["read_table", "written", "written_in_blocks"]
+__all__ = ["free_name", "read_table", "written", "written_in_blocks"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` already has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def written_in_blocks(df: DataFrame, name: str, blocks: int) -> DataFrame:
     """``df`` with its column ``block`` written as a table bucketed by it, and read back.
 
