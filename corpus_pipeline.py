@@ -7,8 +7,10 @@
 5. texts are encoded, and decoded again for comparison.
 
 ``documents`` has the columns doc_id, text, lang, source and n_chars; every stage
-but the last returns them. Repeated rows count as one document from stage 2 on.
-Null texts count as empty, and an empty table passes through all stages.
+but the last returns them, with any other columns there are. Repeated rows count as
+one document from stage 2 on; documents of equal id are told apart by their text,
+and a null id counts as the largest. Null texts count as empty, and an empty table
+passes through all stages.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ from sensorlake.llm.jobs import tokenizer_file
 from sensorlake.llm.near_duplicates import without_near_duplicates
 from sensorlake.llm.quality_classifier import KEEP_FROM, fit_quality, quality_scores
 from sensorlake.llm.repeated_passages import without_repeated_passages
-from sensorlake.llm.tables import read_table, written
+from sensorlake.llm.tables import free_name, read_table, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, trained on all labels of the folder, scores at 0.3 or more."""
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return quality_scores(docs, model, "quality_score").where(F.col("quality_score") >= KEEP_FROM).select(docs.columns)
+    score = free_name(docs, "score")
+    return quality_scores(docs, model, score).where(F.col(score) >= KEEP_FROM).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
