@@ -13,9 +13,11 @@ from one document never depends on what went from another.
    more work for a shard than there are blocks. Where the different pieces of one
    anchor are too many for a shard, each of their windows travels alone, to a
    shard drawn from its own hash.
-3. Each shard sorts the suffixes of its pieces. Suffixes with a common prefix of
-   ``LENGTH`` bytes are neighbours then; the least document id of each such run
-   goes back to the blocks, where it decides what is removed.
+3. Equal windows always meet in one shard, so only the stretches of its pieces
+   whose windows have a hash that occurs again need sorting. The shard sorts their
+   suffixes; those with a common prefix of ``LENGTH`` bytes are neighbours then.
+   The least document id of each such run goes back to the blocks, where it
+   decides what is removed.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from sensorlake.llm.suffix_sorting import equal_prefixes, suffix_array
 from sensorlake.llm.tables import written_in_blocks
@@ -186,6 +189,44 @@ def _pieces(texts: pa.Table, repeated: pa.Table, text: str, order: str, length:
     return pa.table({"block": pa.array([block] * len(rows), pa.int64())} | {n: pa.array([r[k] for r in rows], pa.binary() if k else pa.int64()) for k, n in enumerate(names)})
 
 
+def _may_repeat(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which windows have the hash of another one, or share a bit of it with such a window; equal windows always do."""
+    up, down = powers(_STEP + length)
+    hashes = []
+    for low in range(0, len(data), _STEP):
+        part = data[low : low + _STEP + length]
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_VALUES[part] * up[: len(part)])))
+        own = starts[slice(*np.searchsorted(starts, [low, low + _STEP]))] - low
+        hashes.append(mix((total[own + length] - total[own]) * down[own]))
+    found = np.concatenate(hashes)
+    ordered = np.sort(found)
+    marked = np.zeros(1 << 24, bool)
+    marked[ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(40)] = True
+    return marked[found >> np.uint64(40)]
+
+
+def _share_owners(data: np.ndarray, starts: np.ndarray, holder: np.ndarray, length: int) -> None:
+    """Give equal windows among those at ``starts`` the least of their holders, by sorting the suffixes of the stretches they cover."""
+    if not len(starts):
+        return
+    first = np.flatnonzero(np.append(True, starts[1:] != starts[:-1] + 1))
+    windows = np.diff(np.append(first, len(starts)))
+    size = windows + length - 1
+    ends = np.cumsum(size + 1)
+    inside = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+    stretches = np.zeros(int(ends[-1]), np.uint8)
+    stretches[np.repeat(ends - size - 1, size) + inside] = data[np.repeat(starts[first], size) + inside]
+    symbols = stretches.astype(np.uint16) + np.uint16(1)
+    symbols[ends - 1] = 0
+    origin = np.full(len(stretches), -1, np.int64)
+    origin[np.repeat(ends - size - 1 - np.cumsum(windows) + windows, windows) + np.arange(len(starts))] = starts
+    suffixes = suffix_array(symbols, length)
+    suffixes = suffixes[origin[suffixes] >= 0]
+    runs = np.flatnonzero(np.append(True, ~equal_prefixes(stretches, suffixes, length)))
+    own = origin[suffixes]
+    holder[own] = np.repeat(np.minimum.reduceat(holder[own], runs), np.diff(np.append(runs, len(own))))
+
+
 def _least_owners(table: pa.Table, length: int) -> pa.Table:
     """For every window of a shard's pieces, the least id of a document that holds it, for each block that sent the piece."""
     keys, sizes, owners = ([np.frombuffer(x, t) for x in table[c].to_pylist()] for c, t in (("keys", np.uint64), ("sizes", np.int64), ("owners", np.int64)))
@@ -203,17 +244,11 @@ def _least_owners(table: pa.Table, length: int) -> pa.Table:
     data = np.zeros(int(ends[-1]), np.uint8)
     inside = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
     data[np.repeat(begins, size) + inside] = content[np.repeat(all_ends[first] - size, size) + inside]
-    symbols = data.astype(np.uint16) + np.uint16(1)
-    symbols[ends - 1] = 0
-
     windows = size - length + 1
     starts = np.repeat(begins, windows) + np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows)
     holder = np.full(len(data), -1, np.int64)
     holder[starts] = np.repeat(owner, windows)
-    suffixes = suffix_array(symbols, length)
-    suffixes = suffixes[holder[suffixes] >= 0]
-    runs = np.flatnonzero(np.append(True, ~equal_prefixes(data, suffixes, length)))
-    holder[suffixes] = np.repeat(np.minimum.reduceat(holder[suffixes], runs), np.diff(np.append(runs, len(suffixes))))
+    _share_owners(data, starts[_may_repeat(data, starts, length)], holder, length)
 
     found, at = [], 0
     for sent in keys:
@@ -287,11 +322,16 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+@F.pandas_udf(StringType())
+def _whole_characters(kept: pd.Series) -> pd.Series:
+    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` with shortened texts; a character that lost some of its bytes goes whole."""
     others = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
     cut = cut_repeated_passages(docs.select("doc_id", "text", others.alias("others")))
-    text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters(F.when(F.col("n_removed") > 0, F.col("kept"))))
     cut = cut.select("doc_id", text.alias("text"), "others")
     own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
