@@ -22,7 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from sensorlake.llm.words import small_batches
 
-KEPT_WORDS = 150_000
+KEPT_WORDS = 250_000
+KEPT_PAIRS = 1_000_000
 TAIL = 4
 
 #: How byte-level tokenizers split text into words: contractions, letters, digits, other signs, white space.
@@ -65,6 +66,7 @@ class ByteTokenizer:
         self.bytes_of = {k: token for token, k in self.ids.items()} | {k: content.encode() for content, k in added.items()}
         self.separate: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words known before, kept while they are used again
 
     def _stay_separate(self, left: int, right: int) -> bool:
         """Does no merge across their border come before ``left`` and ``right`` are complete?
@@ -120,12 +122,15 @@ class ByteTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit numbers in a row."""
         split = [[(part, None) if part in self.added else (None, self.words(part)) for part in self.split_added(text) if part] for text in texts]
-        known = self.known
-        new = {word for parts in split for _, words in parts if words for word in words if word not in known}
-        if len(known) + len(new) > KEPT_WORDS or len(self.separate) > 2 * KEPT_WORDS:
-            known.clear()
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
+        if len(self.separate) > KEPT_PAIRS:
             self.separate.clear()
-            new = {word for parts in split for _, words in parts if words for word in words}
+        known, older = self.known, self.older
+        new = {word for parts in split for _, words in parts if words for word in words if word not in known}
+        used = new & older.keys()
+        known.update((word, older[word]) for word in used)
+        new -= used
         known.update((word.decode(), ids) for word, ids in self.encode_words(sorted(word.encode() for word in new)))
         return [b"".join(self.added[part] if part else b"".join(map(known.__getitem__, words)) for part, words in parts) for parts in split]
 
