@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_near_duplicates
 from sensorlake.llm import decontamination, markov_model, repeated_passages
 from sensorlake.llm.boosted_trees import fit_trees
@@ -100,6 +101,45 @@ def test_corpus_keeps_one_of_texts_that_agree_to_80_percent(spark):
     assert sorted(r["doc_id"] for r in keep_one_of_near_duplicates(spark, frame, "").collect()) == [0, 2]
 
 
+def test_documents_of_equal_or_no_id_are_told_apart(spark):
+    """Only copies go: not the other text of a copy's id, and never all of a group without ids."""
+    a, b, c, d = (_text(k, 60) for k in (901, 902, 903, 904))
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (4, d), (4, d + " to"), (5, None), (5, ""), (6, "")]
+    kept = without_near_duplicates(spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, keeper string")).select("doc_id", "text").collect()
+    kept = Counter(tuple(r) for r in kept)
+    assert kept[1, a] == kept[2, b] == kept[None, c] == kept[5, None] == kept[5, ""] == kept[6, ""] == 1
+    assert sum(kept.values()) == 7 and sum(n for (k, _), n in kept.items() if k == 4) == 1
+
+
+def test_cut_texts_keep_their_replacement_characters(spark):
+    """A cut through a character removes all of it, like the ü that begins with the same byte as é; a U+FFFD of the text stays."""
+    passage = "é" * 40
+    frame = spark.createDataFrame([(1, "a" + passage), (2, "\ufffd b " + passage[:30] + "ü\ufffd"), (3, "\ufffd")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["text"] for r in without_repeated_passages(frame).collect()} == {1: "a" + passage, 2: "\ufffd b \ufffd", 3: "\ufffd"}
+
+
+def test_pipeline_on_odd_rows(spark, data_dir, tmp_path):
+    """Null texts, equal and missing ids, repeated rows and columns named like the stages' own; then no rows at all."""
+    folder = str(tmp_path)
+    names = ["score", "found", "keeper", "block", "n_bytes", "_row"]
+    texts = [None, "", _text(1, 80), _text(1, 80), _text(2, 300), _text(3, 90) + " \ufffd"]
+    rows = [(k % 5 or None, text, "en", "s", len(text or ""), *names) for k, text in enumerate(texts * 2)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(5)], "doc_id bigint, quality int, toxic int")
+    for name, table in {"documents": frame, "labels": labels, "benchmark": spark.createDataFrame([("1", "not in any text")], "item_id string, text string")}.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    docs = frame
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == frame.columns, name
+        assert all(tuple(r[n] for n in names) == tuple(names) for r in docs.collect()), name
+    found = corpus_pipeline.run(spark, folder).collect()
+    assert len(found) == docs.count() > 0 and all(r["round_trip"] for r in found)
+    empty = frame.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, folder).count() == 0, name
+
+
 def test_repeated_passages(docs, rows, empty):
     late, first = 2**63 - 1, {}
     for i, text in rows:
