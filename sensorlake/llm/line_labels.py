@@ -21,7 +21,7 @@ from sensorlake.llm.quality_classifier import kinds_of_bytes
 from sensorlake.llm.words import shingle_hashes, small_batches, text_blocks, word_hashes, words_by_text
 
 TRAINING_ROWS = 2_000
-TRAINING_LINES = 40
+STRETCH_LINES = 40
 CONTENT_SHARE = 0.5
 
 LEAST_WORDS = 10
@@ -149,18 +149,19 @@ def fit_line_labels(docs: DataFrame, labels: DataFrame, label_column: str = "qua
     """Learn from texts that are good or bad as a whole: ``labels(doc_id, ...)`` holds 1 or 0.
 
     At most ``training_rows`` labels are used, those with the least hash of their
-    id, and of a text its first ``TRAINING_LINES`` lines; a few dozen weights need
-    no more. Without texts of both labels every line counts as content.
+    id; a few dozen weights need no more. All lines of their texts count, in stretches
+    of ``STRETCH_LINES``. Without texts of both labels every line counts as content.
     """
     chosen = (
         labels.select("doc_id", F.col(label_column).cast("int").alias("label")).where("label in (0, 1) and doc_id is not null")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     )
-    found = docs.select("doc_id", F.array_join(F.slice(F.split("text", "\n"), 1, TRAINING_LINES), "\n").alias("text")).join(F.broadcast(chosen), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = []
     for row in found.select("label", F.encode("text", "UTF-8").alias("data")).where("octet_length(data) > 0").orderBy("data").toLocalIterator():
         data = np.frombuffer(bytes(row["data"]), np.uint8)
-        texts.append((line_features(data, np.array([0, len(data)]))[0], row["label"]))
+        lines = line_features(data, np.array([0, len(data)]))[0]
+        texts += [(lines[k : k + STRETCH_LINES], row["label"]) for k in range(0, len(lines), STRETCH_LINES)]
     return fit_lines(texts)
 
 

@@ -71,11 +71,12 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.join(starts, ["shard", "chunk"]).withColumn("slot", F.col("start") + own - 1)
 
 
-def kd_shards(docs: DataFrame, dimensions: list[str], size: str, shards: int = 8) -> DataFrame:
+def kd_shards(docs: DataFrame, dimensions: list[str], size: str, shards: int = 8, target_bytes: int | None = None) -> DataFrame:
     """``docs`` with ``shard``, 0 to ``shards - 1``, and ``slot``, which counts the rows of a shard from 0.
 
     ``dimensions`` are numeric SQL expressions over the columns, ``size`` is one for
-    the bytes of a row. The sizes of shards differ by about one row. A null
+    the bytes of a row. With ``target_bytes`` there are as many shards as it takes for
+    each to have about that size at most. The sizes of shards differ by about one row. A null
     dimension counts as 0, a null size as nothing. Where many rows share a value, a
     hash of the row parts them; only rows equal in all columns stay together.
     Columns named ``shard`` or ``slot`` are replaced; an empty table gives no rows.
@@ -88,6 +89,8 @@ def kd_shards(docs: DataFrame, dimensions: list[str], size: str, shards: int = 8
     numbers = [F.coalesce(F.expr(e).cast("double"), F.lit(0.0)).alias(c) for c, e in zip(columns, dimensions, strict=True)]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *numbers, F.coalesce(F.expr(size), F.lit(0)).cast("long").alias("size"))
     rows = written(rows.withColumns({"hash": F.xxhash64("row"), "part": F.lit(0)}), "rows")
+    if target_bytes:
+        shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     parts = {0: shards}
     while max(parts.values()) > 1 and (wide := {p: w for p, w in _widest(rows, columns).items() if parts[p] > 1}):
         rank = F.lit(None).cast("long")

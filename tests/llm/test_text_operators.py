@@ -285,6 +285,9 @@ def test_shards(spark):
     assert max(r[1] for r in found) - min(r[1] for r in found) <= 3 * 97
     assert all(r[2] == r[3] == r[4] + 1 for r in found)
     assert kd_shards(frame.limit(0), ["kind"], "bytes").count() == 0
+    total = frame.agg(F.sum("bytes")).first()[0]
+    sized = kd_shards(frame, ["kind"], "bytes", target_bytes=total // 5).groupBy("shard").agg(F.sum("bytes")).collect()
+    assert len(sized) == 6 and max(r[1] for r in sized) <= total // 5 + 3 * 97
 
 
 def test_licences(spark):
@@ -332,6 +335,62 @@ AUTHORS BE LIABLE FOR ANY CLAIM."""
     assert {r["text"]: (r["sentence_ids"], r["licenses"]) for r in found.collect()} == wanted
 
 
+BSD = """Copyright (c) 2020, The Example Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GNU = """{0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2} as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version."""
+
+
+def test_usual_notices_name_their_licence(spark):
+    notices = {
+        BSD: "BSD-2-Clause", "Copyright 2020 A. All rights reserved.\n" + MIT: "MIT", "Copyright 2020 A. All rights reserved.": "proprietary",
+        BSD + """3. Neither the name of the University of Example nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""": "BSD-3-Clause",
+        GNU.format("This program", ";", "General Public License", ";", 2): "GPL-2.0-or-later", GNU.format("This program", ":", "General Public License", ",", 3): "GPL-3.0-or-later",
+        GNU.format("This library", ";", "Lesser General Public License", ";", "2.1"): "LGPL-2.1-or-later", GNU.format("This library", ":", "Lesser General Public License", ",", 3): "LGPL-3.0-or-later",
+        GNU.format("This program", ":", "Affero General Public License", ",", 3): "AGPL-3.0-or-later",
+        """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""": "MPL-2.0",
+        """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.": "0BSD",
+        """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain
+worldwide. This software is distributed without any warranty.""": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy.": "Unlicense",
+        """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""": "Zlib",
+    }
+    frame = spark.createDataFrame([(text, "x") for text in notices] * 2, "text string, licenses string")
+    found = license_scan(frame).collect()
+    assert len(found) == 2 * len(notices)
+    assert {r["text"]: r["licenses"] for r in found} == {text: [name] for text, name in notices.items()}
+    assert license_scan(frame.limit(0)).count() == 0
+    assert "Python" not in license_scan(frame)._jdf.queryExecution().executedPlan().toString()
+
+
 def _labelled(spark):
     """Good texts are prose; bad ones are lists of single words between bars."""
     rows = [(k, _text(k, 60) if k % 2 else " | ".join(_text(k, 60).split()), k % 2) for k in range(200)]
