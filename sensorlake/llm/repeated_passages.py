@@ -25,11 +25,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sensorlake.llm.suffix_sorting import equal_prefixes, suffix_array
 from sensorlake.llm.tables import written_in_blocks
@@ -260,7 +259,7 @@ def _least_owners(table: pa.Table, length: int) -> pa.Table:
     return pa.table({"block": table["block"], "keys": table["keys"], "windows": pa.array([f[0] for f in found], pa.binary()), "owners": pa.array([f[1] for f in found], pa.binary()), "split": table["split"]})
 
 
-def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, shards: int, names: list[str]) -> pa.Table:
+def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, shards: int, names: list[str], whole_characters: bool) -> pa.Table:
     """The rows of a block with what is left of their texts."""
     data, offsets, ids = _block(texts, text, order)
     keys, windows, owners = (np.concatenate([np.zeros(0, t), *(np.frombuffer(x, t) for x in found[c].to_pylist())]) for c, t in (("keys", np.uint64), ("windows", np.int64), ("owners", np.int64)))
@@ -286,11 +285,13 @@ def _cut(texts: pa.Table, found: pa.Table, text: str, order: str, length: int, s
         removed.append(int(np.count_nonzero(own)))
         spans.append(int(np.count_nonzero(own[1:] & ~own[:-1])) + int(own[:1].sum()))
         kept.append((data[a:b][~own] if removed[-1] else data[a:b]).tobytes())
+        if removed[-1] and whole_characters:
+            kept[-1] = kept[-1].decode("utf-8", "ignore").encode()
     added = [pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
     return pa.Table.from_arrays([*(texts[c] for c in names), *added], [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, block_bytes: int = BLOCK_BYTES, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that remain of the text.
 
     Every row comes back once. A null text is an empty one and loses nothing, like
@@ -298,7 +299,7 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     each other; a null id counts as later than all others, and ids must be whole
     numbers. Columns of the names above are replaced and one named
     ``block`` is left out; others stay as they are.
-    ``kept`` may begin or end within a character.
+    ``kept`` may begin or end within a character, unless ``whole_characters`` drops what a cut leaves of one.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "block")
     names = docs.columns
@@ -318,20 +319,15 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     owners = pieces.groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary, split binary")
     longs = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     return texts.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(
-        lambda t, f: _cut(t, f, text_column, id_column, length, blocks, names), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])
+        lambda t, f: _cut(t, f, text_column, id_column, length, blocks, names, whole_characters), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])
     )
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda data: data.decode("utf-8", "ignore"), na_action="ignore")
-
-
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text, ...)`` with shortened texts; a character that lost some of its bytes goes whole."""
     others = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
-    cut = cut_repeated_passages(docs.select("doc_id", "text", others.alias("others")))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters(F.when(F.col("n_removed") > 0, F.col("kept"))))
+    cut = cut_repeated_passages(docs.select("doc_id", "text", others.alias("others")), whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     cut = cut.select("doc_id", text.alias("text"), "others")
     own = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
