@@ -22,8 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from sensorlake.llm.words import small_batches
 
-KEPT_WORDS = 250_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 300_000
 TAIL = 4
 
 #: How byte-level tokenizers split text into words: contractions, letters, digits, other signs, white space.
@@ -134,6 +134,11 @@ class ByteTokenizer:
         known.update((word.decode(), ids) for word, ids in self.encode_words(sorted(word.encode() for word in new)))
         return [b"".join(self.added[part] if part else b"".join(map(known.__getitem__, words)) for part, words in parts) for parts in split]
 
+    def rest(self) -> None:
+        """Give back most memory at the end of a task: the worker may next do other work."""
+        self.older = {}
+        self.separate = {}
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that form no character become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -178,6 +183,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
             if decoded_column:
                 new[decoded_column] = pa.array([tokenizer.decode(np.frombuffer(ids, np.int32)) for ids in encoded], pa.string())
             yield _with_columns(batch, new)
+        tokenizer.rest()
 
     return docs.mapInArrow(run, _with_fields(docs, added))
 
