@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from sensorlake.llm.markov_model import MarkovModel, estimated, expected_counts, first_model, log_likelihood
-from sensorlake.llm.tables import written, written_in_blocks
+from sensorlake.llm.tables import spread_over, written, written_in_blocks
 from sensorlake.llm.words import small_batches, text_blocks, word_endings, word_hashes, words_by_text
 
 STATES = 6
@@ -209,7 +209,7 @@ def language_scores(
     )
     tokens = counted.agg(F.sum("tokens")).first()[0] or 0
     frequent_from = max(1.0, tokens / frequent_share)
-    counts = written(counted.groupBy("shard").applyInArrow(lambda t: _summed(t, frequent_from), "block bigint, hashes binary, counts binary, sums binary"), "counts")
+    counts = written(spread_over(counted, "shard", blocks).groupBy("shard").applyInArrow(lambda t: _summed(t, frequent_from), "block bigint, hashes binary, counts binary, sums binary"), "counts")
     words = _Vocabulary(counts.where("block is null").toLocalIterator())
     model = _train(texts, words, states, passes)
 

@@ -73,7 +73,7 @@ def fit_lines(texts: list[tuple[np.ndarray, int]], steps: int = 150, rate: float
 
     Plain gradient ascent on the exact likelihood, with forward and backward sums over all texts at a time.
     """
-    columns = texts[0][0].shape[1] if texts else len(line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0])
+    columns = texts[0][0].shape[1] if texts else line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
     weights, change = np.zeros((columns, 2)), np.zeros((2, 2))
     if len({label for _, label in texts}) < 2:
         weights[0, 1] = 1.0

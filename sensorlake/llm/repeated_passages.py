@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sensorlake.llm.suffix_sorting import equal_prefixes, suffix_array
-from sensorlake.llm.tables import written_in_blocks
+from sensorlake.llm.tables import spread_over, written_in_blocks
 from sensorlake.llm.words import mix, powers, text_bytes
 
 LENGTH = 50
@@ -310,13 +310,13 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     anchors = texts.select(id_column, text_column, "block").groupBy("block").applyInArrow(
         lambda t: _submitted(t, text_column, id_column, length, blocks), "shard bigint, block bigint, anchors binary, several binary, sizes binary"
     )
-    repeated = anchors.groupBy("shard").applyInArrow(
+    repeated = spread_over(anchors, "shard", blocks).groupBy("shard").applyInArrow(
         lambda t: _repeated(t, block_bytes // 8), "shard bigint, block bigint, anchors binary, split binary"
     ).where("octet_length(anchors) + octet_length(split) > 0")
     pieces = texts.select(id_column, text_column, "block").groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(
         lambda t, r: _pieces(t, r, text_column, id_column, length, blocks), "block bigint, shard bigint, keys binary, sizes binary, owners binary, content binary, split binary"
     )
-    owners = pieces.groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary, split binary")
+    owners = spread_over(pieces, "shard", blocks).groupBy("shard").applyInArrow(lambda t: _least_owners(t, length), "block bigint, keys binary, windows binary, owners binary, split binary")
     longs = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
     return texts.groupBy("block").cogroup(owners.groupBy("block")).applyInArrow(
         lambda t, f: _cut(t, f, text_column, id_column, length, blocks, names, whole_characters), StructType([*(texts.schema[n] for n in names), *longs, StructField("kept", BinaryType())])

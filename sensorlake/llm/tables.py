@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.session import new_run_dir, table_path, written
 
-__all__ = ["free_name", "read_table", "written", "written_in_blocks"]
+__all__ = ["free_name", "read_table", "spread_over", "written", "written_in_blocks"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,16 +22,28 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _partitions(spark: SparkSession, groups: int) -> int:
+    """One partition for each group, up to the most buckets that Spark allows; beyond that, groups share them."""
+    return min(groups, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def spread_over(df: DataFrame, column: str, groups: int) -> DataFrame:
+    """``df`` dealt by ``column``, which has ``groups`` values, so that a task gets few of them however large the table is."""
+    return df.repartition(_partitions(df.sparkSession, groups), column)
+
+
 def written_in_blocks(df: DataFrame, name: str, blocks: int) -> DataFrame:
     """``df`` with its column ``block`` written as a table bucketed by it, and read back.
 
     Grouping or joining the result by ``block`` then moves none of its rows again.
+    There may be more blocks than Spark allows buckets; a bucket then holds several.
     The table is entered in the catalog only to be read; its files stay in the
     shared folder like those of :func:`written`.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
     table = path.rpartition("/")[2].replace("-", "_")
-    df.repartition(blocks, "block").write.bucketBy(blocks, "block").option("path", path).format("parquet").saveAsTable(table)
+    buckets = _partitions(spark, blocks)
+    df.repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", path).format("parquet").saveAsTable(table)
     found = spark.table(table)
     found.schema  # resolved while the table is known
     spark.sql(f"DROP TABLE {table}")
