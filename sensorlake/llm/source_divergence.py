@@ -50,30 +50,34 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _block_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """``[lang, source, term, n, docs]`` of a batch of ``[lang, source, text]``."""
+    """``[lang, source, term, n, docs, first]`` of a batch of ``[lang, source, text]``."""
     words, text = _words(batch["text"])
     size = max(1, len(words.dictionary))
     in_text, times = np.unique(text * size + words.indices.to_numpy(), return_counts=True)
     text, word = np.divmod(in_text, size)
-    group_of_text = batch.select(GROUP).to_pandas().groupby(GROUP).ngroup().to_numpy(np.int64)
+    groups = batch.select(GROUP).to_pandas()
+    group_of_text, lang_of_text = (groups.groupby(by).ngroup().to_numpy(np.int64) for by in (GROUP, "lang"))
     keys, row = np.unique(group_of_text[text] * size + word, return_inverse=True)
     group, word = np.divmod(keys, size)
-    member = pa.array(np.unique(group_of_text, return_index=True)[1][group])
-    columns = [*(batch[name].take(member) for name in GROUP), words.dictionary.take(pa.array(word)).cast(pa.string()), *(pa.array(np.bincount(row, w, len(keys)).astype(np.int64)) for w in (times, None))]
-    return pa.RecordBatch.from_arrays(columns, [*GROUP, "term", "n", "docs"])
+    member = np.unique(group_of_text, return_index=True)[1][group]
+    first = np.zeros(len(keys), bool)
+    first[np.unique(lang_of_text[member] * size + word, return_index=True)[1]] = True
+    member = pa.array(member)
+    columns = [*(batch[name].take(member) for name in GROUP), words.dictionary.take(pa.array(word)).cast(pa.string()), *(pa.array(np.bincount(row, w, len(keys)).astype(np.int64)) for w in (times, None)), pa.array(first)]
+    return pa.RecordBatch.from_arrays(columns, [*GROUP, "term", "n", "docs", "first"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``[lang, source, term, n, docs]``: occurrences of each word and documents with it, summed within blocks of texts only.
+    """``[lang, source, term, n, docs, first]``: occurrences of each word and documents with it, summed within blocks of texts only.
 
-    A word is a run of letters A-Z, taken as a-z, and characters beyond ASCII.
+    ``first`` marks one row of each word of a language in a block. A word is a run of letters A-Z, taken as a-z, and characters beyond ASCII.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BLOCK_BYTES):
             yield _block_counts(batch)
 
-    return docs.select(*GROUP, "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
+    return docs.select(*GROUP, "text").mapInArrow(run, "lang string, source string, term string, n long, docs long, first boolean")
 
 
 def _frequent_words(stored: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +88,7 @@ def _frequent_words(stored: DataFrame, min_documents: int) -> tuple[DataFrame, D
     """
     frequent = stored.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents).select("lang", "digest")
     found = join_small(stored, written(frequent, "frequent_digests"), ["lang", "digest"], "inner")
-    texts = written(found.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "frequent_words")
+    texts = written(found.where("first").groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "frequent_words")
     plain = texts.where("term = last").select("lang", "digest", F.lit("").alias("split"), "term")
     shared = texts.where("term != last").select("lang", "digest", F.lit(True).alias("shared"))
     if shared.isEmpty():
