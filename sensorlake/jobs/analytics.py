@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import analytics, arrival, duplicates, faults, lookups, windows
 from sensorlake.operators.readings import curated_readings, enrich_readings
-from sensorlake.sources.tables import read_catalog, read_messages
+from sensorlake.session import session_conf, written
+from sensorlake.sources.tables import read_catalog, read_messages, shuffle_conf
 
 
 def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more consecutive anomalies per sensor and site."""
-    return faults.anomaly_runs(_curated(spark, tables_dir), min_len=3)
+    with session_conf(spark, shuffle_conf(spark, tables_dir)):
+        return written(faults.anomaly_runs(_curated(spark, tables_dir), min_len=3), "anomaly_runs")
 
 
 def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,3 +193,14 @@ def test_arrival_burst_on_one_broker_time(spark):
         best = event if best is None else max(best, event)
     got = arrival.late_readings_audit(df, "2 minutes", 16).collect()
     assert [(r["readings"], r["behind"], r["max_lag_seconds"]) for r in got] == [(3_000, behind, lag)]
+
+
+def test_larger_tables_are_sorted_by_more_tasks(spark, odd, monkeypatch):
+    """Runs stay the same when the table is cut into many more partitions than the session has."""
+    from sensorlake.sources import tables
+
+    monkeypatch.setattr(tables, "READINGS_PER_TASK", 500)
+    total = spark.read.parquet(f"{odd}/sensor_messages.parquet").count()
+    assert int(tables.shuffle_conf(spark, odd)["spark.sql.shuffle.partitions"]) == total // 500 > 8
+    assert_same(jobs.anomaly_runs(spark, odd), duck(odd), faults.ANOMALY_RUNS_SQL)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
