@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import asof, drift, limits, series, summaries
 from sensorlake.operators.readings import apply_catalog_rules, curated_readings, enrich_readings, parse_readings
-from sensorlake.session import written
-from sensorlake.sources.tables import read_catalog, read_messages
+from sensorlake.session import session_conf, written
+from sensorlake.sources.tables import read_catalog, read_messages, shuffle_conf
 
 
 def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def site_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches in which a sensor drifts away from its usual values without crossing an alert threshold."""
-    return drift.sensor_drift(_curated(spark, tables_dir))
+    with session_conf(spark, shuffle_conf(spark, tables_dir)):
+        return written(drift.sensor_drift(_curated(spark, tables_dir)), "sensor_drift")
 
 
 def learned_limits(spark: SparkSession, tables_dir: str) -> DataFrame:

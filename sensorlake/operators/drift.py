@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.time import utc_hour
 from sensorlake.operators.faults import SERIES
 from sensorlake.operators.joins import join_small
+from sensorlake.session import written
 
 SLACK = 0.5
 MIN_PEAK = 8.0
@@ -19,16 +20,18 @@ def standard_deviations(readings: DataFrame) -> DataFrame:
 
     ``z`` is the difference from the series' mean in the same UTC hour, divided by
     the root of the series' mean squared difference. Series that hardly vary are left out.
+    The readings are stored first: they are needed several times, and decoding them costs most.
     """
     key = F.struct(*SERIES, "_hour").alias("_key")
     rows = readings.where(~F.col("is_anomaly") & F.col("sensor").isNotNull() & F.col("event_time").isNotNull()).select(
         *SERIES, "timestamp", "value", utc_hour("event_time").alias("_hour")
     )
+    rows = written(rows, "normal_readings")
     hours = rows.groupBy(*SERIES, "_hour").agg(F.avg("value").alias("_mean"), F.var_pop("value").alias("_var"), F.count("*").alias("_n"))
     series = Window.partitionBy(*SERIES)
     spread = F.sqrt(F.sum(F.col("_var") * F.col("_n")).over(series) / F.sum("_n").over(series))
     usual = hours.select(key, "_mean", spread.alias("_spread")).where(F.col("_spread") >= 1e-6)
-    return join_small(rows.select("*", key), usual, "_key", "inner").select(
+    return join_small(rows.select("*", key), written(usual, "usual_values"), "_key", "inner").select(
         *SERIES, "timestamp", "value", ((F.col("value") - F.col("_mean")) / F.col("_spread")).alias("z")
     )
 
@@ -49,7 +52,7 @@ def _with_sums(rows: DataFrame, series: list[str], slack: float) -> DataFrame:
     left = F.col("_before") - F.least(F.lit(0.0), F.min(F.col("_before") + F.col("_dip")).over(earlier))
     key = F.struct(*series, "_chunk").alias("_key")
     carried = chunks.select(key, F.greatest(F.lit(0.0), left).alias("_left"))
-    found = join_small(rows.select("*", key), carried, "_key", "inner")
+    found = join_small(rows.select("*", key), written(carried, "carried_sums"), "_key", "inner")
     return found.withColumn("sum", F.greatest(F.col("_total") - F.col("_lowest"), F.col("_left") + F.col("_total"))).drop("_key", "_total", "_lowest", "_left")
 
 
@@ -76,6 +79,7 @@ def sensor_drift(readings: DataFrame, slack: float = SLACK, min_peak: float = MI
         F.min(F.when(up, F.col("timestamp"))).alias("start_timestamp"), F.max(F.when(up, F.col("timestamp"))).alias("end_timestamp"),
         F.count_if(up).alias("n"), F.max("sum").alias("peak"),
     )
+    runs = written(runs, "drift_runs")
     measures = ["start_timestamp", "end_timestamp", "n", "peak"]
     at_edge = (F.col("_run") == 0) | (F.col("_run") == F.col("_last"))
     stretch = F.count_if(F.col("_run") > 0).over(Window.partitionBy(*series).orderBy("_chunk", "_run").rowsBetween(Window.unboundedPreceding, 0))

@@ -148,3 +148,13 @@ def test_clustered_zone_serves_both_filters(spark, sf001):
         assert r["groups_read"] == sum(f[low] is not None and f[low] <= r["filter_value"] <= f[high] for f in files)
         assert r["rows"] > 0.05 * total or r["groups_read"] <= len(files) / 2
     assert {r["filter"] for r in report} == {"site", "day"}
+
+
+def test_drift_decodes_payloads_once(spark, odd, capsys):
+    """Deviations are read from stored readings, not from the payloads again."""
+    from sensorlake.operators.drift import standard_deviations
+    from sensorlake.operators.readings import curated_readings
+    from sensorlake.sources.tables import read_messages
+
+    standard_deviations(curated_readings(read_messages(spark, odd))).explain()
+    assert "from_json" not in capsys.readouterr().out
