@@ -35,19 +35,13 @@ def missing_from_curated(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """Readings in the raw zone without a counterpart in the curated zone, multiplicity kept.
 
     Compares the six reading fields with null equal to null and returns, for each
-    distinct tuple, as many rows as raw holds more copies than curated. Both sides
-    are first counted per tuple (a partial aggregate), so copies never travel
-    one by one through the shuffle.
+    distinct tuple, as many rows as raw holds more copies than curated. Both zones
+    are counted in one pass, raw copies up and curated copies down, so no task holds
+    the tuples of each zone apart, and copies never travel one by one.
     """
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias(name))
-
-    r, c = counted(raw, "_raw"), counted(curated, "_cur")
-    cond = [r[k].eqNullSafe(c[k]) for k in READING_COLUMNS]
-    joined = r.join(c, cond, "left").select(
-        *[r[k] for k in READING_COLUMNS], (r["_raw"] - F.coalesce(c["_cur"], F.lit(0))).alias("_missing")
-    )
-    return expand_counts(joined.where(F.col("_missing") > 0), "_missing").select(*READING_COLUMNS)
+    both = raw.select(*READING_COLUMNS, F.lit(1).alias("_one")).unionAll(curated.select(*READING_COLUMNS, F.lit(-1).alias("_one")))
+    missing = both.groupBy(*READING_COLUMNS).agg(F.sum("_one").alias("_missing")).where(F.col("_missing") > 0)
+    return expand_counts(missing, "_missing").select(*READING_COLUMNS)
 
 
 def expand_counts(df: DataFrame, count_col: str, block: int = 10_000) -> DataFrame:

@@ -261,3 +261,15 @@ def test_raw_archive_holds_every_payload(spark, odd):
     sent = spark.read.parquet(f"{odd}/sensor_messages.parquet").selectExpr("partition", "offset", "cast(value as string) payload")
     assert found.exceptAll(sent.groupBy("partition", "offset", "payload").count()).isEmpty()
     assert found.agg({"count": "sum"}).first()[0] == sent.count()
+
+
+def test_missing_readings_are_counted_in_one_pass(spark, capsys):
+    """Made-up readings: copies, nulls and a reading of the curated zone alone; the zones are not joined."""
+    from sensorlake.operators.duplicates import missing_from_curated
+
+    fields = "sensor string, value double, unit string, timestamp bigint, source string, anomaly boolean"
+    a, b, c = ("a", 1.0, None, 1, None, True), (None, None, None, None, None, None), ("c", 3.0, "C", 3, "s", False)
+    missing = missing_from_curated(spark.createDataFrame([a, a, a, b, b], fields), spark.createDataFrame([a, b, b, b, c], fields))
+    assert [tuple(row) for row in missing.collect()] == [a, a]
+    missing.explain()
+    assert "Join" not in capsys.readouterr().out
